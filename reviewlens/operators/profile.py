@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import (
@@ -261,3 +261,96 @@ counted AS (SELECT regexp_replace(source_file, '_5\.json$', '') AS category,
             SELECT DISTINCT regexp_replace(source_file, '_5\.json$', ''), '0', 0 FROM review_corpus)
 SELECT category, bucket, CAST(sum(n) AS BIGINT) AS n FROM counted GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------------------
+# All eleven reports from one scan.
+
+# Report names as the profile job writes them.
+BASIC_REPORT = "stat_basic"
+RATING_REPORT = "rating"
+REVIEWER_REPORT = "stat_review_by_user"
+POPULARITY_REPORT = "stat_review_for_product"
+REACH_REPORT = "stat_user_product"
+VOTE_REPORT = "vote"
+VOTE_RATING_REPORT = "vote_rating_{rating}"
+# Keys of the basic report; the last one keeps its historical spelling.
+BASIC_KEYS = ("n_review", "n_reviewer", "n_product", "n_ratting")
+
+# grouping_id() values of the grouping sets over (reviewerID, asin, overall,
+# bucket): a set bit marks a column left out of the set.
+_BY_REVIEWER = 0b0111
+_BY_PRODUCT_REVIEWER = 0b0011
+_BY_RATING_BUCKET = 0b1100
+_BY_RATING = 0b1101
+
+
+def _entry(report, key, w) -> Column:
+    return F.struct(report.alias("report"), key.cast("string").alias("key"),
+                    w.cast("bigint").alias("w"))
+
+
+def profile_reports(reviews: DataFrame, ratings=STAR_RATINGS) -> DataFrame:
+    """The eleven profile reports as (report, key, n) rows, from one scan.
+
+    The plan is one chain with no branches, so the corpus is read once:
+
+    1. a grouping-sets aggregate gives rows per reviewer, per (product,
+       reviewer), per (rating, vote bucket) and per rating;
+    2. a second aggregate folds the (product, reviewer) rows into one row per
+       product (reviews received, distinct reviewers); other rows pass;
+    3. every row is exploded into the report entries it feeds and one final
+       aggregate sums them per (report, key).
+
+    Hot products and reviewers are folded by the map-side partial aggregates
+    before each shuffle.
+    """
+    ratings = [float(r) for r in ratings]
+    level1 = (reviews.select("reviewerID", "asin", "overall",
+                             vote_bucket("vote").alias("bucket"))
+              .groupingSets([["reviewerID"], ["asin", "reviewerID"], ["overall", "bucket"],
+                             ["overall"]],
+                            "reviewerID", "asin", "overall", "bucket")
+              .agg(F.count(F.lit(1)).alias("k"), F.grouping_id().alias("gid")))
+    gid = F.col("gid")
+    level2 = (level1.groupBy(
+        "gid",
+        F.when(gid == _BY_PRODUCT_REVIEWER, F.lit(None)).otherwise(F.col("reviewerID")).alias("rid"),
+        "asin", "overall", "bucket")
+        .agg(F.sum("k").alias("k"), F.count("reviewerID").alias("reviewers")))
+
+    k, one = F.col("k"), F.lit(1)
+    null_report = F.lit(None).cast("string")
+    entries = (
+        F.when(gid == _BY_REVIEWER, F.array(
+            _entry(F.lit(REVIEWER_REPORT), activity_bucket(k), one),
+            _entry(F.lit(BASIC_REPORT), F.lit("n_reviewer"),
+                   F.col("rid").isNotNull().cast("int")),
+        ))
+        .when(gid == _BY_PRODUCT_REVIEWER, F.array(
+            _entry(F.lit(POPULARITY_REPORT), activity_bucket(k), one),
+            _entry(F.lit(REACH_REPORT), activity_bucket(F.col("reviewers")), one),
+            _entry(F.lit(BASIC_REPORT), F.lit("n_product"), F.col("asin").isNotNull().cast("int")),
+        ))
+        .when(gid == _BY_RATING_BUCKET, F.array(
+            _entry(F.lit(VOTE_REPORT), F.col("bucket"), k),
+            _entry(F.when(F.col("overall").isin(ratings),
+                          F.concat(F.lit("vote_rating_"), F.col("overall").cast("string")))
+                   .otherwise(null_report), F.col("bucket"), k),
+        ))
+        .otherwise(F.array(
+            _entry(F.lit(RATING_REPORT), F.col("overall"), k),
+            _entry(F.lit(BASIC_REPORT), F.lit("n_ratting"), F.col("overall").isNotNull().cast("int")),
+            _entry(F.lit(BASIC_REPORT), F.lit("n_review"), k),
+        )))
+    exploded = level2.select(F.explode(entries).alias("e")).select("e.*")
+
+    # Entries that every report shows even when no row feeds them.
+    spark = reviews.sparkSession
+    always = [(BASIC_REPORT, key) for key in BASIC_KEYS] + [(VOTE_REPORT, NO_VOTE)] + [
+        (f"vote_rating_{r}", NO_VOTE) for r in ratings]
+    zeros = spark.range(1).select(F.explode(F.array(*[
+        _entry(F.lit(rep), F.lit(key), F.lit(0)) for rep, key in always])).alias("e")).select("e.*")
+
+    return (exploded.where(F.col("report").isNotNull()).unionByName(zeros)
+            .groupBy("report", "key").agg(F.sum("w").cast("bigint").alias("n")))
