@@ -156,3 +156,19 @@ def review_messages(reviews: DataFrame) -> DataFrame:
     fields = ("asin", "reviewerID", "reviewerName", "overall", "summary", "reviewTime",
               "verified", "reviewText", "vote")
     return reviews.withColumn("value", F.to_json(F.struct(*fields)))
+
+
+def collect_parsed(parsed: DataFrame, min_year: int = MIN_YEAR) -> dict[str, DataFrame]:
+    """The three outputs of page collection from parsed pages.
+
+    ``accepted``: recent reviews with their JSON ``value``; ``rejects``:
+    elements that cannot become reviews; ``empty_pages``: pages without
+    reviews.
+    """
+    extracted = extracted_from_parsed(parsed)
+    accepted = review_messages(recent_reviews(normalize_reviews(extracted), min_year))
+    return {
+        "accepted": accepted.select(*REVIEW_COLUMNS, "value"),
+        "rejects": review_rejects(extracted),
+        "empty_pages": pages_without_reviews_from_parsed(parsed),
+    }

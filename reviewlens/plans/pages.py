@@ -53,12 +53,8 @@ def collect_pages(page_rows: DataFrame, out_dir: str, message_format: str = "tex
     spark = page_rows.sparkSession
     parsed = pages.parse_pages(page_rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        extracted = pages.extracted_from_parsed(parsed)
-        pages.review_rejects(extracted).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-        (pages.pages_without_reviews_from_parsed(parsed)
-         .write.mode("overwrite").parquet(f"{out_dir}/empty_pages"))
-        accepted = pages.review_messages(pages.recent_reviews(pages.normalize_reviews(extracted)))
-        accepted.select(*COLLECTED_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/accepted")
+        for name, frame in pages.collect_parsed(parsed).items():
+            frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     finally:
         parsed.unpersist()
     written = spark.read.parquet(f"{out_dir}/accepted")
