@@ -9,22 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ estimate (1%, so a 5%
-# bound holds at five standard deviations).
-SUMMARY_RSD = 0.01
-# log2 of the register count of per-product HLL sketches.  Small groups stay
-# in the sketch's exact list/set mode; only large products grow to the dense
-# 2^14-register form (relative error about 0.8%).
-PRODUCT_SKETCH_LG_K = 14
+# log2 of the register count of the HLL sketches.  Small inputs stay in the
+# sketch's exact list/set mode; large ones use the dense 2^14-register form
+# (relative standard error about 0.8%, so a 5% bound holds at six standard
+# errors).  The sketch is a compact binary buffer that merges map-side.
+SKETCH_LG_K = 14
+PRODUCT_SKETCH_LG_K = SKETCH_LG_K
 
 
-def approx_corpus_summary(reviews: DataFrame, rsd: float = SUMMARY_RSD) -> DataFrame:
-    """Exact row count and HyperLogLog++ estimates of the distinct counts."""
+def _distinct_estimate(col, lg_k: int):
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("bigint")
+
+
+def approx_corpus_summary(reviews: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact row count and sketched distinct reviewers, products and ratings.
+
+    Ratings are sketched through their text form; adding 0.0 first folds
+    -0.0 into 0.0, so equal numbers give equal text.
+    """
+    rating_text = (F.col("overall") + F.lit(0.0)).cast("string")
     return reviews.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_review"),
-        F.approx_count_distinct("reviewerID", rsd).cast("bigint").alias("n_reviewer"),
-        F.approx_count_distinct("asin", rsd).cast("bigint").alias("n_product"),
-        F.approx_count_distinct("overall", rsd).cast("bigint").alias("n_rating"),
+        _distinct_estimate(F.col("reviewerID"), lg_k).alias("n_reviewer"),
+        _distinct_estimate(F.col("asin"), lg_k).alias("n_product"),
+        _distinct_estimate(rating_text, lg_k).alias("n_rating"),
     )
 
 

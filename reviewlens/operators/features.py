@@ -9,7 +9,7 @@ MurmurHash3 differs from SQL ``hash``).  Sparse vectors are turned into
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 10000
@@ -73,17 +73,53 @@ def term_frequencies(filtered: DataFrame, keep: tuple[str, ...] = ("review_id",)
     return sparse_entries(counted, "_tf", keep, "feature", "tf")
 
 
+def idf_of(doc_freq: Column, n_docs: Column, min_doc_freq: int = MIN_DOC_FREQ) -> Column:
+    """``ln((N + 1) / (df + 1))`` when ``df >= min_doc_freq``, else 0."""
+    return F.when(doc_freq >= min_doc_freq,
+                  F.log((n_docs + 1.0) / (doc_freq + 1.0))).otherwise(F.lit(0.0))
+
+
 def idf_weights(tf_rows: DataFrame, n_docs: int, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
-    """Document frequency and IDF per feature index.
+    """Document frequency and IDF per feature index from (doc, feature) rows.
 
-    ``idf = ln((N + 1) / (df + 1))`` when ``df >= min_doc_freq``, else 0.
     ``n_docs`` counts every document, token-less ones included.
     """
     per_feature = tf_rows.groupBy("feature").agg(F.count(F.lit(1)).cast("bigint").alias("doc_freq"))
-    idf = F.when(F.col("doc_freq") >= min_doc_freq,
-                 F.log((F.lit(n_docs) + 1.0) / (F.col("doc_freq") + 1.0))).otherwise(F.lit(0.0))
     return per_feature.select(F.col("feature").cast("int").alias("feature"), "doc_freq",
-                              idf.alias("idf"))
+                              idf_of(F.col("doc_freq"), F.lit(n_docs), min_doc_freq).alias("idf"))
+
+
+# Feature index of the per-document marker entry in :func:`class_feature_stats`.
+DOC_MARKER = -1
+
+
+def class_feature_stats(docs: DataFrame, input_col: str = "filtered", label_col: str = "label",
+                        num_features: int = NUM_FEATURES) -> DataFrame:
+    """(label, feature, tf_sum, doc_freq) from one pass over token lists.
+
+    Each document adds its hashed counts plus one marker entry (feature -1),
+    so the marker row of a label counts that label's documents, token-less
+    ones included.  After the map-side partial aggregate the shuffle carries
+    at most ``labels * (num_features + 1)`` keys per task.
+    """
+    counted = hashed_counts(docs.select(label_col, input_col), input_col, "_tf", num_features)
+    parsed = F.from_json(F.to_json(F.struct(F.col("_tf").alias("v"))), _SPARSE_JSON)["v"]
+    entries = F.concat(
+        F.arrays_zip(parsed["indices"].alias("i"), parsed["values"].alias("x")),
+        F.array(F.struct(F.lit(DOC_MARKER).alias("i"), F.lit(0.0).alias("x"))))
+    return (counted.select(F.col(label_col).alias("label"), F.explode(entries).alias("e"))
+            .groupBy("label", F.col("e.i").cast("int").alias("feature"))
+            .agg(F.sum("e.x").alias("tf_sum"), F.count(F.lit(1)).cast("bigint").alias("doc_freq")))
+
+
+def idf_from_stats(stats: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """(feature, doc_freq, idf) over all labels of :func:`class_feature_stats`."""
+    per_feature = stats.groupBy("feature").agg(F.sum("doc_freq").cast("bigint").alias("doc_freq"))
+    n_docs = F.max(F.when(F.col("feature") == DOC_MARKER, F.col("doc_freq"))).over(
+        Window.partitionBy(F.lit(0)))
+    return (per_feature.withColumn("_n", n_docs).where(F.col("feature") != DOC_MARKER)
+            .select("feature", "doc_freq",
+                    idf_of(F.col("doc_freq"), F.col("_n"), min_doc_freq).alias("idf")))
 
 
 REVIEW_TOKENS_SQL = r"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,21 +33,19 @@ def split_key(row_id: str | Column = "review_id", seed: int = SEED) -> Column:
     return F.md5(F.concat(F.lit(f"split:{seed}:"), rid.cast("string")))
 
 
-def downsample(df: DataFrame, fraction: float = 0.5, seed: int = SEED,
-               id_col: str = "review_id") -> DataFrame:
-    """Exactly ``floor(fraction * n)`` rows: those with the smallest sample keys.
+def _with_prefix(df: DataFrame, seed: int, id_col: str) -> DataFrame:
+    hex_digits = PREFIX_BITS // 4
+    return (df.withColumn("_sample_key", sample_key(id_col, seed))
+            .withColumn("_prefix", F.conv(F.substring("_sample_key", 1, hex_digits), 16, 10)
+                        .cast("long")))
 
-    Distributed: one small aggregate counts rows per hash prefix (at most
-    2^PREFIX_BITS rows); a running total over that table finds the boundary
-    prefix; rows below it are kept by a filter and only the boundary prefix
-    (about n / 2^PREFIX_BITS rows) is ranked.  No ``limit`` and no global
-    row number, so nothing funnels through one task.
+
+def _boundary(per_prefix: DataFrame, fraction: float):
+    """(boundary prefix, rows to take from it) for a (_prefix, cnt) table, or None.
+
+    The table has at most 2^PREFIX_BITS rows, so one partition holds the
+    running total.
     """
-    hex_digits = PREFIX_BITS // 4
-    keyed = (df.withColumn("_sample_key", sample_key(id_col, seed))
-             .withColumn("_prefix", F.conv(F.substring("_sample_key", 1, hex_digits), 16, 10)
-                         .cast("long")))
-    per_prefix = keyed.groupBy("_prefix").agg(F.count(F.lit(1)).alias("cnt"))
     ordered = Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy(F.lit(0))
     cut = (per_prefix
@@ -56,16 +55,55 @@ def downsample(df: DataFrame, fraction: float = 0.5, seed: int = SEED,
            .where((F.col("upto") >= F.col("take")) & (F.col("upto") - F.col("cnt") < F.col("take")))
            .select("_prefix", (F.col("take") - (F.col("upto") - F.col("cnt"))).alias("rest"))
            .collect())
-    columns = df.columns
-    if not cut:
-        return df.where(F.lit(False))
-    boundary, rest = cut[0]["_prefix"], cut[0]["rest"]
-    below = keyed.where(F.col("_prefix") < boundary)
+    return (cut[0]["_prefix"], cut[0]["rest"]) if cut else None
+
+
+def _take(keyed: DataFrame, boundary, id_col: str) -> DataFrame:
+    if boundary is None:
+        return keyed.where(F.lit(False))
+    prefix, rest = boundary
+    below = keyed.where(F.col("_prefix") < prefix)
     rank = Window.partitionBy("_prefix").orderBy("_sample_key", id_col)
-    edge = (keyed.where(F.col("_prefix") == boundary)
+    edge = (keyed.where(F.col("_prefix") == prefix)
             .withColumn("_rank", F.row_number().over(rank))
             .where(F.col("_rank") <= rest).drop("_rank"))
-    return below.unionByName(edge).select(*columns)
+    return below.unionByName(edge)
+
+
+def downsample(df: DataFrame, fraction: float = 0.5, seed: int = SEED,
+               id_col: str = "review_id") -> DataFrame:
+    """Exactly ``floor(fraction * n)`` rows: those with the smallest sample keys.
+
+    Distributed: one small aggregate counts rows per hash prefix (at most
+    2^PREFIX_BITS rows); a running total over that table finds the boundary
+    prefix; rows below it are kept by a filter and only the boundary prefix
+    (about n / 2^PREFIX_BITS rows) is ranked.  No ``limit`` and no global
+    row number, so nothing funnels through one task.
+    """
+    keyed = _with_prefix(df, seed, id_col)
+    per_prefix = keyed.groupBy("_prefix").agg(F.count(F.lit(1)).alias("cnt"))
+    return _take(keyed, _boundary(per_prefix, fraction), id_col).select(*df.columns)
+
+
+def rebalance_counted(labelled: DataFrame, fraction: float = 0.5, seed: int = SEED,
+                      id_col: str = "review_id") -> tuple[DataFrame, dict]:
+    """:func:`rebalance` plus the labelled class counts, from one pass.
+
+    Rows are counted per (label, hash prefix) once; that small table gives
+    both the class sizes and the negatives' cut.
+    """
+    keyed = _with_prefix(labelled, seed, id_col)
+    per = (keyed.groupBy("label", "_prefix").agg(F.count(F.lit(1)).alias("cnt"))
+           .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        counts = {r["label"]: r["n"] for r in
+                  per.groupBy("label").agg(F.sum("cnt").alias("n")).collect()}
+        boundary = _boundary(per.where(F.col("label") == 0).select("_prefix", "cnt"), fraction)
+    finally:
+        per.unpersist()
+    positives = keyed.where(F.col("label") == 1)
+    negatives = _take(keyed.where(F.col("label") == 0), boundary, id_col)
+    return positives.unionByName(negatives).select(*labelled.columns), counts
 
 
 def expected_sample_size(n: int, fraction: float = 0.5) -> int:

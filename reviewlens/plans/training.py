@@ -82,20 +82,24 @@ def _labelled_features(labelled: DataFrame) -> DataFrame:
     return features.term_frequencies(tokens, keep=("review_id", "label"))
 
 
+def _labelled_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.remove_stop_words(features.tokenize(labelled_reviews(spark, tables_dir)))
+
+
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Document frequency and IDF per feature over the labelled reviews."""
-    labelled = labelled_reviews(spark, tables_dir)
-    n_docs = labelled.count()
-    return features.idf_weights(_labelled_features(labelled), n_docs)
+    """Document frequency and IDF per feature over the labelled reviews (one pass)."""
+    return features.idf_from_stats(features.class_feature_stats(_labelled_tokens(spark, tables_dir)))
 
 
 def model_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Naive Bayes log priors and log weights fitted on all labelled reviews."""
-    labelled = labelled_reviews(spark, tables_dir)
-    n_docs = labelled.count()
-    tf_rows = _labelled_features(labelled)
-    idf = features.idf_weights(tf_rows, n_docs)
-    return naive_bayes.naive_bayes_parameters(tf_rows, idf, labelled.select("review_id", "label"))
+    """Naive Bayes log priors and log weights fitted on all labelled reviews.
+
+    One pass over the text gives per-class statistics (at most
+    ``2 * 10,001`` rows); they are checkpointed to the shared folder, and the
+    IDF, class totals and weights are derived from that small table.
+    """
+    stats = features.class_feature_stats(_labelled_tokens(spark, tables_dir)).checkpoint(eager=True)
+    return naive_bayes.naive_bayes_from_stats(stats, features.idf_from_stats(stats))
 
 
 def train_model(reviews: DataFrame, path: str, estimator=None,
@@ -107,10 +111,8 @@ def train_model(reviews: DataFrame, path: str, estimator=None,
     train rows lack a class.
     """
     labelled = labels.label_reviews(reviews, threshold)
-    counts = {r["label"]: r["n"] for r in
-              labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rebalanced, counts = sampling.rebalance_counted(labelled, fraction, seed)
     n_pos, n_neg = counts.get(1, 0), counts.get(0, 0)
-    rebalanced = sampling.rebalance(labelled, fraction, seed)
     marked = sampling.with_split(rebalanced, train_fraction, seed).select(
         "review_id", "review", "label", "split").persist(StorageLevel.MEMORY_AND_DISK)
     try:
