@@ -104,10 +104,11 @@ def class_feature_stats(docs: DataFrame, input_col: str = "filtered", label_col:
     """
     counted = hashed_counts(docs.select(label_col, input_col), input_col, "_tf", num_features)
     parsed = F.from_json(F.to_json(F.struct(F.col("_tf").alias("v"))), _SPARSE_JSON)["v"]
+    vectors = counted.select(F.col(label_col).alias("label"), parsed.alias("_v"))
     entries = F.concat(
-        F.arrays_zip(parsed["indices"].alias("i"), parsed["values"].alias("x")),
+        F.arrays_zip(F.col("_v.indices").alias("i"), F.col("_v.values").alias("x")),
         F.array(F.struct(F.lit(DOC_MARKER).alias("i"), F.lit(0.0).alias("x"))))
-    return (counted.select(F.col(label_col).alias("label"), F.explode(entries).alias("e"))
+    return (vectors.select("label", F.explode(entries).alias("e"))
             .groupBy("label", F.col("e.i").cast("int").alias("feature"))
             .agg(F.sum("e.x").alias("tf_sum"), F.count(F.lit(1)).cast("bigint").alias("doc_freq")))
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from reviewlens.functions import strip_whitespace
 from reviewlens.operators import html_reviews
+from reviewlens.session import spread
 
 # Ship the extractor with the task closure, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[html_reviews.__name__])
@@ -52,12 +53,9 @@ def parse_pages(pages: DataFrame, min_partitions: int | None = None) -> DataFram
     is spread by page id first, so parsing uses every core; large inputs keep
     their scan partitions and are not shuffled.
     """
-    spark = pages.sparkSession
-    with_html = pages.where(F.col("html").isNotNull()).select(
-        "page_id", "url", F.col("status").cast("int").alias("status"), "html")
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if with_html.rdd.getNumPartitions() < want:
-        with_html = with_html.repartition(want, "page_id")
+    with_html = spread(pages.where(F.col("html").isNotNull()).select(
+        "page_id", "url", F.col("status").cast("int").alias("status"), "html"), "page_id",
+        min_partitions)
     return with_html.mapInPandas(html_reviews.extract_batches, EXTRACT_SCHEMA)
 
 

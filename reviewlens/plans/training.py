@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import features, labels, metrics, model, naive_bayes, sampling
-from reviewlens.session import dataset_key, work_path
+from reviewlens.session import dataset_key, spread, work_path
 from reviewlens.sources import read_review_corpus
 
 SUMMARY_COLUMNS = ("n_labelled", "n_positive", "n_negative", "n_negative_kept",
@@ -32,6 +32,14 @@ def labelled_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.label_reviews(read_review_corpus(spark, tables_dir))
 
 
+def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews with text as (review_id, reviewerID, vote, review), spread for
+    token work."""
+    texts = labels.with_text(read_review_corpus(spark, tables_dir)).withColumnRenamed(
+        "reviewText", "review")
+    return spread(texts, "review_id")
+
+
 def labels_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled rows per star rating and label."""
     return labels.labels_by_rating(read_review_corpus(spark, tables_dir))
@@ -56,15 +64,11 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased review texts cut at single white-space characters."""
-    texts = labels.with_text(read_review_corpus(spark, tables_dir)).withColumnRenamed(
-        "reviewText", "review")
-    return features.tokenize(texts).select("review_id", "words")
+    return features.tokenize(_texts(spark, tables_dir)).select("review_id", "words")
 
 
 def _filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    texts = labels.with_text(read_review_corpus(spark, tables_dir)).withColumnRenamed(
-        "reviewText", "review")
-    return features.remove_stop_words(features.tokenize(texts))
+    return features.remove_stop_words(features.tokenize(_texts(spark, tables_dir)))
 
 
 def filtered_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +87,8 @@ def _labelled_features(labelled: DataFrame) -> DataFrame:
 
 
 def _labelled_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.remove_stop_words(features.tokenize(labelled_reviews(spark, tables_dir)))
+    labelled = spread(labelled_reviews(spark, tables_dir), "review_id")
+    return features.remove_stop_words(features.tokenize(labelled))
 
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,8 +118,8 @@ def train_model(reviews: DataFrame, path: str, estimator=None,
     labelled = labels.label_reviews(reviews, threshold)
     rebalanced, counts = sampling.rebalance_counted(labelled, fraction, seed)
     n_pos, n_neg = counts.get(1, 0), counts.get(0, 0)
-    marked = sampling.with_split(rebalanced, train_fraction, seed).select(
-        "review_id", "review", "label", "split").persist(StorageLevel.MEMORY_AND_DISK)
+    marked = spread(sampling.with_split(rebalanced, train_fraction, seed).select(
+        "review_id", "review", "label", "split"), "review_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sides = {(r["split"], r["label"]): r["n"] for r in
                  marked.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -197,5 +202,5 @@ def model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_corpus_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every corpus review that has text with the saved model."""
     fitted = ensure_model(spark, tables_dir)
-    texts = labels.with_text(read_review_corpus(spark, tables_dir))
+    texts = spread(labels.with_text(read_review_corpus(spark, tables_dir)), "review_id")
     return model.score(texts, fitted).select("review_id", "prediction", "p_helpful")

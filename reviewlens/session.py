@@ -48,3 +48,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the checkpoint folder (for one run's output)."""
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def spread(df, key: str, min_partitions: int | None = None):
+    """Hash-partitions ``df`` by ``key`` when it arrives in fewer partitions than
+    the cluster has cores (for example one large row group), so CPU-heavy
+    text work uses every core.  Inputs that already have enough partitions
+    are returned unchanged and cost no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want, key)
+    return df
