@@ -18,6 +18,31 @@ from reviewlens.operators import features, labels, metrics, model, naive_bayes,
 from reviewlens.session import dataset_key, spread, work_path
 from reviewlens.sources import read_review_corpus
 
+# Reference SQL (DuckDB) for the training-set jobs, over a view ``review_corpus``.
+REBALANCED_REVIEWS_SQL = f"""
+WITH {labels.LABELLED_CTE_SQL}, {sampling.REBALANCED_CTE_SQL}
+SELECT review_id, reviewerID, vote, review, CAST(label AS INTEGER) AS label FROM rebalanced
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH {labels.LABELLED_CTE_SQL}, {sampling.REBALANCED_CTE_SQL}
+SELECT review_id, CAST(label AS INTEGER) AS label,
+       CASE WHEN substr(md5('split:1227:' || CAST(review_id AS VARCHAR)), 1, 8) < 'e6666666'
+            THEN 'train' ELSE 'test' END AS split
+FROM rebalanced
+"""
+
+CLASS_COUNTS_SQL = f"""
+WITH {labels.LABELLED_CTE_SQL}, {sampling.REBALANCED_CTE_SQL},
+tally AS (SELECT 'labelled' AS stage, label FROM labelled
+          UNION ALL SELECT 'rebalanced', label FROM rebalanced),
+zeros AS (SELECT s AS stage, l AS label FROM (VALUES ('labelled'), ('rebalanced')) a(s),
+          (VALUES (0), (1)) b(l))
+SELECT z.stage, CAST(z.label AS INTEGER) AS label, CAST(count(t.label) AS BIGINT) AS n
+FROM zeros z LEFT JOIN tally t ON t.stage = z.stage AND t.label = z.label
+GROUP BY 1, 2
+"""
+
 SUMMARY_COLUMNS = ("n_labelled", "n_positive", "n_negative", "n_negative_kept",
                    "n_train", "n_test", "accuracy", "weighted_f1")
 

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from reviewlens import __version__
+
 # Settings a deployment should carry for these jobs at scale; they are
 # suggestions for a session you create, never applied to one you pass in.
 RECOMMENDED_CONF = {
@@ -41,8 +43,12 @@ def dataset_key(tables_dir: str) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under ``<checkpoint dir>/reviewlens``."""
-    return "/".join([checkpoint_root(spark), "reviewlens", *parts])
+    """A path under ``<checkpoint dir>/reviewlens/<version>``.
+
+    The library version is part of the path, so a newer release never
+    resumes stream checkpoints or reads models written by an older one.
+    """
+    return "/".join([checkpoint_root(spark), "reviewlens", __version__, *parts])
 
 
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
