@@ -163,7 +163,8 @@ def votes_by_category(reviews: DataFrame, strip_commas: bool = True) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over a view ``review_corpus``, used by the tests.
+# SQL (DuckDB) stating what each report returns, over a view ``review_corpus``;
+# the tests compare the reports with it.
 
 VOTE_BUCKET_SQL = r"""CASE WHEN vote IS NULL THEN '0'
   WHEN vc <= 5 THEN '5' WHEN vc <= 9 THEN '10' WHEN vc <= 19 THEN '20'

@@ -18,7 +18,8 @@ from reviewlens.operators import features, labels, metrics, model, naive_bayes,
 from reviewlens.session import dataset_key, spread, work_path
 from reviewlens.sources import read_review_corpus
 
-# Reference SQL (DuckDB) for the training-set jobs, over a view ``review_corpus``.
+# SQL (DuckDB) stating what the training-set jobs return, over a view ``review_corpus``;
+# the tests compare the jobs with it.
 REBALANCED_REVIEWS_SQL = f"""
 WITH {labels.LABELLED_CTE_SQL}, {sampling.REBALANCED_CTE_SQL}
 SELECT review_id, reviewerID, vote, review, CAST(label AS INTEGER) AS label FROM rebalanced
@@ -195,20 +196,14 @@ def helpfulness_logistic_model(spark: SparkSession, tables_dir: str) -> DataFram
     return _summary_frame(spark, values, {"classifier": "logistic_regression"})
 
 
-def _has_saved_model(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(f"{path}/metadata").limit(1).count()
-        return True
-    except Exception:  # an absent model folder fails analysis
-        return False
-
-
 def ensure_model(spark: SparkSession, tables_dir: str):
     """Loads the folder's saved model, training and saving it first if needed."""
     path = model_path(spark, tables_dir)
-    if not _has_saved_model(spark, path):
+    try:
+        return model.load_model(path)
+    except Exception:  # no model saved at this path yet
         train_model(read_review_corpus(spark, tables_dir), path)
-    return model.load_model(path)
+        return model.load_model(path)
 
 
 def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

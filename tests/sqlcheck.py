@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL on the same tables."""
+"""Compare a Spark result with DuckDB running SQL that states the same result."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ from reviewlens.sources.files import (
     write_product_seeds,
 )
 from reviewlens.sources.reports import read_reports, write_reports
-from tests.oracle import assert_same_rows, duckdb_frame
+from tests.sqlcheck import assert_same_rows, duckdb_frame
 
 
 def test_seed_products_and_frontier(spark, sf_small, odd_dir):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import activity_bucket, helpful_label, vote_bucket, vote_count
 from reviewlens.operators import profile
 from reviewlens.plans import profile as plans
-from tests.oracle import assert_same_rows
+from tests.sqlcheck import assert_same_rows
 
 CASES = [
     (plans.corpus_summary, profile.CORPUS_SUMMARY_SQL),
