@@ -8,6 +8,8 @@ MurmurHash3 differs from SQL ``hash``).  Sparse vectors are turned into
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,6 +125,9 @@ def idf_from_stats(stats: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFr
                     idf_of(F.col("doc_freq"), F.col("_n"), min_doc_freq).alias("idf")))
 
 
+# SQL (DuckDB) stating what the token jobs return, over a view ``review_corpus``.
+FILTERED_TOKENS_SQL = (Path(__file__).parent / "filtered_tokens.sql").read_text()
+
 REVIEW_TOKENS_SQL = r"""
 SELECT review_id,
        CASE WHEN t = '' THEN ['']

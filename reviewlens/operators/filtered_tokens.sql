@@ -1,0 +1,36 @@
+-- filtered_tokens: each review's tokens without English stop words.
+-- Tokens are the lower-cased text cut at single white-space characters
+-- (trailing empty tokens dropped); the stop words below are the default
+-- English list of Spark ML's StopWordsRemover (181 words, in its order).
+WITH stop AS (
+  SELECT [
+    'i', 'me', 'my', 'myself', 'we', 'our', 'ours', 'ourselves', 'you', 'your', 'yours',
+    'yourself', 'yourselves', 'he', 'him', 'his', 'himself', 'she', 'her', 'hers', 'herself',
+    'it', 'its', 'itself', 'they', 'them', 'their', 'theirs', 'themselves', 'what', 'which',
+    'who', 'whom', 'this', 'that', 'these', 'those', 'am', 'is', 'are', 'was', 'were', 'be',
+    'been', 'being', 'have', 'has', 'had', 'having', 'do', 'does', 'did', 'doing', 'a', 'an',
+    'the', 'and', 'but', 'if', 'or', 'because', 'as', 'until', 'while', 'of', 'at', 'by', 'for',
+    'with', 'about', 'against', 'between', 'into', 'through', 'during', 'before', 'after',
+    'above', 'below', 'to', 'from', 'up', 'down', 'in', 'out', 'on', 'off', 'over', 'under',
+    'again', 'further', 'then', 'once', 'here', 'there', 'when', 'where', 'why', 'how', 'all',
+    'any', 'both', 'each', 'few', 'more', 'most', 'other', 'some', 'such', 'no', 'nor', 'not',
+    'only', 'own', 'same', 'so', 'than', 'too', 'very', 's', 't', 'can', 'will', 'just', 'don',
+    'should', 'now', 'i''ll', 'you''ll', 'he''ll', 'she''ll', 'we''ll', 'they''ll', 'i''d',
+    'you''d', 'he''d', 'she''d', 'we''d', 'they''d', 'i''m', 'you''re', 'he''s', 'she''s',
+    'it''s', 'we''re', 'they''re', 'i''ve', 'we''ve', 'you''ve', 'they''ve', 'isn''t', 'aren''t',
+    'wasn''t', 'weren''t', 'haven''t', 'hasn''t', 'hadn''t', 'don''t', 'doesn''t', 'didn''t',
+    'won''t', 'wouldn''t', 'shan''t', 'shouldn''t', 'mustn''t', 'can''t', 'couldn''t', 'cannot',
+    'could', 'here''s', 'how''s', 'let''s', 'ought', 'that''s', 'there''s', 'what''s', 'when''s',
+    'where''s', 'who''s', 'why''s', 'would'
+  ] AS words
+),
+tokens AS (
+  SELECT review_id,
+         CASE WHEN t = '' THEN ['']
+              WHEN regexp_replace(t, '[ \t\n\x0B\f\r]+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split_regex(regexp_replace(t, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]')
+         END AS words
+  FROM (SELECT review_id, lower(reviewText) AS t FROM review_corpus WHERE reviewText IS NOT NULL)
+)
+SELECT t.review_id, list_filter(t.words, lambda w: NOT list_contains(s.words, w)) AS filtered
+FROM tokens t, stop s

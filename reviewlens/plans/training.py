@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import features, labels, metrics, model, naive_bayes, sampling
-from reviewlens.session import dataset_key, spread, work_path
+from reviewlens.session import WORK_LOCK, dataset_key, spread, work_path
 from reviewlens.sources import read_review_corpus
 
 # SQL (DuckDB) stating what the training-set jobs return, over a view ``review_corpus``;
@@ -181,7 +181,8 @@ def _summary_frame(spark: SparkSession, values: dict, extra: dict | None = None)
 
 def train_helpfulness_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trains and saves the naive Bayes helpfulness model; one summary row."""
-    values = train_model(read_review_corpus(spark, tables_dir), model_path(spark, tables_dir))
+    with WORK_LOCK:
+        values = train_model(read_review_corpus(spark, tables_dir), model_path(spark, tables_dir))
     return _summary_frame(spark, values)
 
 
@@ -199,11 +200,12 @@ def helpfulness_logistic_model(spark: SparkSession, tables_dir: str) -> DataFram
 def ensure_model(spark: SparkSession, tables_dir: str):
     """Loads the folder's saved model, training and saving it first if needed."""
     path = model_path(spark, tables_dir)
-    try:
-        return model.load_model(path)
-    except Exception:  # no model saved at this path yet
-        train_model(read_review_corpus(spark, tables_dir), path)
-        return model.load_model(path)
+    with WORK_LOCK:
+        try:
+            return model.load_model(path)
+        except Exception:  # no model saved at this path yet
+            train_model(read_review_corpus(spark, tables_dir), path)
+            return model.load_model(path)
 
 
 def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,3 +67,8 @@ def spread(df, key: str, min_partitions: int | None = None):
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want, key)
     return df
+
+
+# Held while a job trains a shared model or advances a stream checkpoint, so
+# two calls in one process never write the same model or checkpoint at once.
+WORK_LOCK = threading.RLock()
