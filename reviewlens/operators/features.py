@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +56,13 @@ def hashed_counts(df: DataFrame, input_col: str = "filtered", output_col: str =
     return hashing_tf(input_col, output_col, num_features).transform(df)
 
 
+def tf_idf(df: DataFrame, input_col: str = "tf", output_col: str = "features",
+           min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """Fits IDF weights on ``df`` and adds the TF-IDF vectors; features seen in
+    fewer than ``min_doc_freq`` documents get weight 0."""
+    return IDF(inputCol=input_col, outputCol=output_col, minDocFreq=min_doc_freq).fit(df).transform(df)
+
+
 def sparse_entries(df: DataFrame, vector_col: str, keep: tuple[str, ...],
                    index_col: str = "feature", value_col: str = "value") -> DataFrame:
     """One row per stored entry of a sparse vector column, with ``keep`` columns."""

@@ -44,3 +44,15 @@ def model_metrics(scored: DataFrame, label_col: str = "label",
                   prediction_col: str = "prediction") -> DataFrame:
     """tn, fp, fn, tp, accuracy and weighted_f1 of scored rows."""
     return with_metrics(confusion(scored, label_col, prediction_col))
+
+
+def accuracy(scored: DataFrame, label_col: str = "label",
+             prediction_col: str = "prediction") -> DataFrame:
+    """One row: the share of rows predicted correctly."""
+    return model_metrics(scored, label_col, prediction_col).select("accuracy")
+
+
+def weighted_f1(scored: DataFrame, label_col: str = "label",
+                prediction_col: str = "prediction") -> DataFrame:
+    """One row: per-class F1 weighted by true class frequency."""
+    return model_metrics(scored, label_col, prediction_col).select(F.col("weighted_f1").alias("f1"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.functions import category_from_source_file
 from reviewlens.sources.schemas import REVIEW_JSON_SCHEMA
 
 SEED_CSV_SCHEMA = T.StructType([
@@ -24,6 +25,13 @@ def read_reviews(spark: SparkSession, path: str | list[str]) -> DataFrame:
             .withColumn("source_file", F.col("_metadata.file_name")))
 
 
+def read_categories(spark: SparkSession, directory: str) -> DataFrame:
+    """Every review file of a directory in one scan, with ``category`` named by
+    the file (``Camping_Gear_5.json`` -> ``Camping_Gear``)."""
+    return read_reviews(spark, directory).withColumn(
+        "category", category_from_source_file("source_file"))
+
+
 def with_load_ids(reviews: DataFrame) -> DataFrame:
     """Adds ``review_id``, a row id given once at load time.
 

@@ -33,6 +33,16 @@ def publish(messages: DataFrame, fmt: str = "kafka", options: dict | None = None
         writer.format(fmt).mode("append").save(path) if path else writer.format(fmt).save()
 
 
+REVIEW_MESSAGE_FIELDS = ("asin", "reviewerID", "reviewerName", "overall", "summary",
+                         "reviewTime", "verified", "reviewText", "vote")
+
+
+def publish_reviews(reviews: DataFrame, fmt: str = "kafka", options: dict | None = None,
+                    path: str | None = None) -> None:
+    """Sends each collected review as one keyless UTF-8 JSON message."""
+    publish(encode_messages(reviews, REVIEW_MESSAGE_FIELDS), fmt, options, path)
+
+
 def append_predictions(df: DataFrame, fmt: str = "parquet", options: dict | None = None,
                        path: str | None = None) -> None:
     """Appends scored rows to a store (Parquet by default, or any batch connector)."""

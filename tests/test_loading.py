@@ -111,3 +111,22 @@ def test_profile_reports_overwrite(spark, odd_dir):
     again = loading.profile_corpus_reports(spark, odd_dir)
     assert again.count() == first
     assert again.where(F.col("report") == "vote_rating_3.0").where(F.col("key") == "0").count() == 1
+
+
+def test_category_scan_and_single_report(spark, scratch_dir):
+    from reviewlens.sources.files import read_categories
+    from reviewlens.sources.reports import write_report
+    folder = os.path.join(scratch_dir, "corpus")
+    os.makedirs(folder)
+    # Review files made up for the test, one per category.
+    for cat, n in (("Toys", 2), ("Books", 1)):
+        with open(os.path.join(folder, f"{cat}_5.json"), "w") as fh:
+            for i in range(n):
+                fh.write(json.dumps({"reviewerID": f"R{i}", "asin": "0001", "overall": 5.0}) + "\n")
+    df = read_categories(spark, folder)
+    assert sorted((r.category, r.reviewerID) for r in df.collect()) == [
+        ("Books", "R0"), ("Toys", "R0"), ("Toys", "R1")]
+    out = os.path.join(scratch_dir, "rating.json")
+    write_report(profile.rating_distribution(df), out, "overall")
+    text = spark.read.text(out).collect()
+    assert len(text) == 1 and json.loads(text[0].value) == {"5.0": 3}
