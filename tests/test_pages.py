@@ -166,3 +166,26 @@ def test_collect_pages_outputs(spark, odd_dir, scratch_dir):
     assert messages == len(rows)
     assert os.path.isdir(os.path.join(out, "rejects"))
     assert os.path.isdir(os.path.join(out, "empty_pages"))
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_extraction_matches_tree_extractor(spark, request, which):
+    from tests import html_tree
+    tables = request.getfixturevalue(which)
+    got = {}
+    for r in page_jobs.extracted_reviews(spark, tables).collect():
+        got.setdefault(r.page_id, []).append(r)
+    pages_rows = spark.read.parquet(os.path.join(tables, "review_pages.parquet")).collect()
+    fields = ("profile_href", "reviewer_name", "rating_text", "title", "date_text", "body",
+              "vote_text", "badge")
+    checked = 0
+    for p in pages_rows:
+        if p.html is None:
+            continue
+        want = html_tree.reviews(p.html)
+        have = sorted(got.get(p.page_id, []), key=lambda r: r.pos)
+        assert len(have) == len(want), p.page_id
+        for h, w in zip(have, want):
+            assert {f: h[f] for f in fields} == w
+            checked += 1
+    assert checked > 0
