@@ -132,8 +132,31 @@ def idf_from_stats(stats: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFr
                     idf_of(F.col("doc_freq"), F.col("_n"), min_doc_freq).alias("idf")))
 
 
-# SQL (DuckDB) stating what the token jobs return, over a view ``review_corpus``.
-FILTERED_TOKENS_SQL = (Path(__file__).parent / "filtered_tokens.sql").read_text()
+# SQL (DuckDB) stating what the token and feature jobs return, over a view
+# ``review_corpus``; the tests compare the jobs with it.
+_SQL_DIR = Path(__file__).parent / "sql"
+TOKENS_CTE_SQL = (_SQL_DIR / "tokens_cte.sql").read_text()
+FEATURE_HASH_CTE_SQL = (_SQL_DIR / "feature_hash_cte.sql").read_text()
+
+_ALL_TEXTS_SQL = """docs AS (
+  SELECT review_id, NULL::INTEGER AS label, lower(reviewText) AS t
+  FROM review_corpus WHERE reviewText IS NOT NULL)"""
+
+FILTERED_TOKENS_SQL = f"""
+WITH {_ALL_TEXTS_SQL},
+{TOKENS_CTE_SQL}
+SELECT review_id, filtered FROM filtered
+"""
+
+TERM_FREQUENCIES_SQL = f"""
+WITH {_ALL_TEXTS_SQL},
+{TOKENS_CTE_SQL},
+terms AS (SELECT DISTINCT unnest(filtered) AS term FROM filtered),
+{FEATURE_HASH_CTE_SQL}
+SELECT review_id, feature, CAST(count(*) AS DOUBLE) AS tf
+FROM (SELECT review_id, unnest(filtered) AS term FROM filtered) JOIN hashed USING (term)
+GROUP BY review_id, feature
+"""
 
 REVIEW_TOKENS_SQL = r"""
 SELECT review_id,

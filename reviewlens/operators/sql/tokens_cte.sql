@@ -1,8 +1,9 @@
--- filtered_tokens: each review's tokens without English stop words.
--- Tokens are the lower-cased text cut at single white-space characters
--- (trailing empty tokens dropped); the stop words below are the default
--- English list of Spark ML's StopWordsRemover (181 words, in its order).
-WITH stop AS (
+-- Token CTEs over a source relation `docs(review_id, label, t)` where t is
+-- the lower-cased review text: `tokens` cuts t at single white-space
+-- characters (trailing empty tokens dropped) and `filtered` removes the
+-- stop words, which are the default English list of Spark ML's
+-- StopWordsRemover (181 words, in its order).
+stop AS (
   SELECT [
     'i', 'me', 'my', 'myself', 'we', 'our', 'ours', 'ourselves', 'you', 'your', 'yours',
     'yourself', 'yourselves', 'he', 'him', 'his', 'himself', 'she', 'her', 'hers', 'herself',
@@ -25,12 +26,14 @@ WITH stop AS (
   ] AS words
 ),
 tokens AS (
-  SELECT review_id,
+  SELECT review_id, label,
          CASE WHEN t = '' THEN ['']
               WHEN regexp_replace(t, '[ \t\n\x0B\f\r]+$', '') = '' THEN []::VARCHAR[]
               ELSE string_split_regex(regexp_replace(t, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]')
          END AS words
-  FROM (SELECT review_id, lower(reviewText) AS t FROM review_corpus WHERE reviewText IS NOT NULL)
+  FROM docs
+),
+filtered AS (
+  SELECT t.review_id, t.label, list_filter(t.words, lambda w: NOT list_contains(s.words, w)) AS filtered
+  FROM tokens t, stop s
 )
-SELECT t.review_id, list_filter(t.words, lambda w: NOT list_contains(s.words, w)) AS filtered
-FROM tokens t, stop s

@@ -44,6 +44,42 @@ FROM zeros z LEFT JOIN tally t ON t.stage = z.stage AND t.label = z.label
 GROUP BY 1, 2
 """
 
+_LABELLED_FEATURES_SQL = f"""{labels.LABELLED_CTE_SQL},
+docs AS (SELECT review_id, label, review AS t FROM labelled),
+{features.TOKENS_CTE_SQL},
+terms AS (SELECT DISTINCT unnest(filtered) AS term FROM filtered),
+{features.FEATURE_HASH_CTE_SQL},
+tf AS (SELECT review_id, label, feature, count(*) AS tf
+       FROM (SELECT review_id, label, unnest(filtered) AS term FROM filtered) JOIN hashed USING (term)
+       GROUP BY review_id, label, feature),
+idf AS (SELECT feature, count(*) AS doc_freq,
+               CASE WHEN count(*) >= 10
+                    THEN ln(((SELECT count(*) FROM docs) + 1.0) / (count(*) + 1.0))
+                    ELSE 0.0 END AS idf
+        FROM tf GROUP BY feature)"""
+
+IDF_WEIGHTS_SQL = f"""
+WITH {_LABELLED_FEATURES_SQL}
+SELECT CAST(feature AS INTEGER) AS feature, CAST(doc_freq AS BIGINT) AS doc_freq, idf FROM idf
+"""
+
+MODEL_PARAMETERS_SQL = f"""
+WITH {_LABELLED_FEATURES_SQL},
+w AS (SELECT label, feature, sum(tf * idf) AS w FROM tf JOIN idf USING (feature)
+      GROUP BY label, feature),
+classes AS (SELECT label, count(*) AS n_c FROM docs GROUP BY label),
+totals AS (SELECT c.label, c.n_c, coalesce(sum(w.w), 0.0) AS s_c
+           FROM classes c LEFT JOIN w ON w.label = c.label GROUP BY c.label, c.n_c)
+SELECT CAST(label AS INTEGER) AS label, NULL::INTEGER AS feature,
+       ln((n_c + 1.0) / ((SELECT sum(n_c) FROM classes) + (SELECT count(*) FROM classes))) AS log_prob
+FROM totals
+UNION ALL
+SELECT CAST(t.label AS INTEGER), CAST(f.feature AS INTEGER),
+       ln((coalesce(w.w, 0.0) + 1.0) / (t.s_c + 10000.0))
+FROM totals t CROSS JOIN range(0, 10000) f(feature)
+LEFT JOIN w ON w.label = t.label AND w.feature = f.feature
+"""
+
 SUMMARY_COLUMNS = ("n_labelled", "n_positive", "n_negative", "n_negative_kept",
                    "n_train", "n_test", "accuracy", "weighted_f1")
 
