@@ -17,6 +17,33 @@ LOADED_COLUMNS = ("review_id", "reviewerID", "asin", "overall", "vote", "vote_co
                   "unixReviewTime", "review_day", "category")
 
 
+# SQL (DuckDB) stating what the loading jobs return, over a view
+# ``review_corpus``; the tests compare the jobs with it.
+LOAD_REVIEW_CORPUS_SQL = r"""
+SELECT review_id, reviewerID, asin, overall, vote,
+       CASE WHEN regexp_full_match(vt, '[0-9]+') THEN TRY_CAST(vt AS BIGINT) END AS vote_count,
+       verified, reviewText, summary, reviewerName, reviewTime, unixReviewTime,
+       DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER) AS review_day,
+       regexp_replace(source_file, '_5\.json$', '') AS category
+FROM (SELECT *, regexp_replace(regexp_replace(vote, ',', '', 'g'), '^\s+|\s+$', '', 'g') AS vt
+      FROM review_corpus)
+"""
+
+PROFILE_CORPUS_REPORTS_SQL = f"""
+SELECT 'stat_basic' AS report, key, n FROM (
+  {profile.CORPUS_SUMMARY_SQL}) UNPIVOT (n FOR key IN (n_review, n_reviewer, n_product,
+                                                       n_rating AS 'n_ratting'))
+UNION ALL
+SELECT 'rating', coalesce(CAST(overall AS VARCHAR), 'null'), n FROM ({profile.RATING_DISTRIBUTION_SQL})
+UNION ALL SELECT 'stat_review_by_user', bucket, n FROM ({profile.REVIEWER_ACTIVITY_SQL})
+UNION ALL SELECT 'stat_review_for_product', bucket, n FROM ({profile.PRODUCT_POPULARITY_SQL})
+UNION ALL SELECT 'stat_user_product', bucket, n FROM ({profile.PRODUCT_REACH_SQL})
+UNION ALL SELECT 'vote', bucket, n FROM ({profile.VOTE_DISTRIBUTION_SQL})
+UNION ALL
+SELECT 'vote_rating_' || CAST(overall AS VARCHAR), bucket, n FROM ({profile.VOTES_BY_RATING_SQL})
+"""
+
+
 def typed_corpus(reviews: DataFrame) -> DataFrame:
     """Adds ``category``, numeric ``vote_count`` and the UTC ``review_day``.
 

@@ -3,6 +3,8 @@
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from reviewlens.operators import catalog, profile
@@ -130,3 +132,11 @@ def test_category_scan_and_single_report(spark, scratch_dir):
     write_report(profile.rating_distribution(df), out, "overall")
     text = spark.read.text(out).collect()
     assert len(text) == 1 and json.loads(text[0].value) == {"5.0": 3}
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_loading_jobs_match_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(loading.load_review_corpus(spark, tables), loading.LOAD_REVIEW_CORPUS_SQL, tables)
+    assert_same_rows(loading.profile_corpus_reports(spark, tables),
+                     loading.PROFILE_CORPUS_REPORTS_SQL, tables)
