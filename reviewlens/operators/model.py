@@ -8,6 +8,7 @@ in the JVM on executors.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF
@@ -56,15 +57,42 @@ def check_classes(label_counts: dict) -> None:
             "predicts that class for every review")
 
 
+def featurizer(num_features: int = NUM_FEATURES) -> PipelineModel:
+    """The stateless first three stages: tokens, stop-word removal, hashed counts."""
+    return PipelineModel(stages=[tokenizer("review", "words"),
+                                 stop_word_remover("words", "filtered"),
+                                 hashing_tf("filtered", "tf", num_features)])
+
+
+def fit_on_counts(counts: DataFrame, featurize: PipelineModel,
+                  min_doc_freq: int = MIN_DOC_FREQ, estimator=None) -> PipelineModel:
+    """Fits IDF and the classifier on hashed counts (``tf``, ``label``) and
+    returns the full five-stage pipeline.  ``counts`` should be cached: both
+    fits read it."""
+    idf_model = IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq).fit(counts)
+    classifier = (estimator if estimator is not None else naive_bayes()).fit(
+        idf_model.transform(counts))
+    return PipelineModel(stages=list(featurize.stages) + [idf_model, classifier])
+
+
 def fit_classifier(train: DataFrame, num_features: int = NUM_FEATURES,
                    min_doc_freq: int = MIN_DOC_FREQ, estimator=None,
                    label_counts: dict | None = None) -> PipelineModel:
-    """Fits the pipeline on (review, label) rows; both classes must be present."""
+    """Fits the pipeline on (review, label) rows; both classes must be present.
+
+    The text is tokenized and hashed once; only the sparse counts are cached
+    for the IDF and classifier fits.
+    """
     if label_counts is None:
         label_counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     check_classes(label_counts)
-    return build_pipeline(num_features, min_doc_freq, estimator).fit(
-        train.select("review", F.col("label").cast("double").alias("label")))
+    featurize = featurizer(num_features)
+    counts = (featurize.transform(train.select("review", F.col("label").cast("double").alias("label")))
+              .select("tf", "label").persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return fit_on_counts(counts, featurize, min_doc_freq, estimator)
+    finally:
+        counts.unpersist()
 
 
 def save_model(model: PipelineModel, path: str) -> None:

@@ -10,6 +10,7 @@ folder yet they train it first.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,20 +181,28 @@ def train_model(reviews: DataFrame, path: str, estimator=None,
     labelled = labels.label_reviews(reviews, threshold)
     rebalanced, counts = sampling.rebalance_counted(labelled, fraction, seed)
     n_pos, n_neg = counts.get(1, 0), counts.get(0, 0)
-    marked = spread(sampling.with_split(rebalanced, train_fraction, seed).select(
-        "review_id", "review", "label", "split"), "review_id").persist(StorageLevel.MEMORY_AND_DISK)
+    marked = spread(sampling.with_split(rebalanced, train_fraction, seed), "review_id")
+    # Tokenize and hash the text once; only the sparse counts are cached for
+    # the split counts, both fits and the held-out scoring.
+    featurize = model.featurizer()
+    hashed = (featurize.transform(marked.select(
+        "review", F.col("label").cast("double").alias("label"), "split"))
+        .select("tf", "label", "split").persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        sides = {(r["split"], r["label"]): r["n"] for r in
-                 marked.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
-        train_counts = {c: sides.get(("train", c), 0) for c in (0, 1)}
-        train = marked.where(F.col("split") == "train")
-        fitted = model.fit_classifier(train, estimator=estimator, label_counts=train_counts)
+        sides = {(r["split"], int(r["label"])): r["n"] for r in
+                 hashed.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
+        model.check_classes({c: sides.get(("train", c), 0) for c in (0, 1)})
+        fitted = model.fit_on_counts(hashed.where(F.col("split") == "train"), featurize,
+                                     estimator=estimator)
         model.save_model(fitted, path)
         saved = model.load_model(path)
-        test = marked.where(F.col("split") == "test")
-        m = metrics.model_metrics(model.score(test, saved, text_col="review")).collect()[0]
+        # The saved model's fitted stages (IDF, classifier) over the cached
+        # counts of the test rows; its first three stages are stateless.
+        scorer = PipelineModel(stages=saved.stages[3:])
+        m = metrics.model_metrics(scorer.transform(hashed.where(F.col("split") == "test"))
+                                  ).collect()[0]
     finally:
-        marked.unpersist()
+        hashed.unpersist()
     n_train = sum(v for (side, _), v in sides.items() if side == "train")
     n_test = sum(v for (side, _), v in sides.items() if side == "test")
     return {"n_labelled": n_pos + n_neg, "n_positive": n_pos, "n_negative": n_neg,

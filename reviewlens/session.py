@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Fetched pages are tens of kilobytes each; smaller Arrow batches keep the
+    # HTML walk's memory per Python worker modest.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
