@@ -82,3 +82,20 @@ def test_session_time_zone_does_not_move_days(spark):
         spark.conf.set("spark.sql.session.timeZone", tz)
         assert [tuple(r) for r in profile.reviews_per_day(df).collect()] == [("2011 05 03", 2)]
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
+    from reviewlens.operators import labels
+    from reviewlens.plans import loading, training
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("false", "true"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            assert_same_rows(plans.vote_distribution(spark, odd_dir),
+                             profile.VOTE_DISTRIBUTION_SQL, odd_dir)
+            assert_same_rows(training.labelled_reviews(spark, odd_dir),
+                             labels.LABELLED_REVIEWS_SQL, odd_dir)
+            assert_same_rows(loading.load_review_corpus(spark, odd_dir),
+                             loading.LOAD_REVIEW_CORPUS_SQL, odd_dir)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
