@@ -31,7 +31,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when the session has none: jobs must not fall back to a
     machine-local folder on a cluster.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a SparkContext (Spark Connect)
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -66,10 +69,12 @@ def spread(df, key: str, min_partitions: int | None = None):
     text work uses every core.  Inputs that already have enough partitions
     are returned unchanged and cost no shuffle.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want, key)
-    return df
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): keep the plan
+        return df
+    return df.repartition(want, key) if have < want else df
 
 
 # Held while a job trains a shared model or advances a stream checkpoint, so
