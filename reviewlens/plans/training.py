@@ -163,10 +163,14 @@ def model_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes log priors and log weights fitted on all labelled reviews.
 
     One pass over the text gives per-class statistics (at most
-    ``2 * 10,001`` rows); they are checkpointed to the shared folder, and the
-    IDF, class totals and weights are derived from that small table.
+    ``2 * 10,001`` rows); they are written to the shared checkpoint folder
+    and read back, and the IDF, class totals and weights are derived from
+    that small table without touching the text again.
     """
-    stats = features.class_feature_stats(_labelled_tokens(spark, tables_dir)).checkpoint(eager=True)
+    path = work_path(spark, "class-feature-stats", dataset_key(tables_dir))
+    (features.class_feature_stats(_labelled_tokens(spark, tables_dir))
+     .write.mode("overwrite").parquet(path))
+    stats = spark.read.parquet(path)
     return naive_bayes.naive_bayes_from_stats(stats, features.idf_from_stats(stats))
 
 
