@@ -8,8 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLE_NAMES = ("review_corpus", "review_messages", "review_pages", "product_seeds")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
