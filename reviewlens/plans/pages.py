@@ -59,7 +59,7 @@ def collect_pages(page_rows: DataFrame, out_dir: str, message_format: str = "tex
         parsed.unpersist()
     written = spark.read.parquet(f"{out_dir}/accepted")
     publish(written.select("value"), message_format, message_options or {},
-            path=f"{out_dir}/messages")
+            path=f"{out_dir}/messages", mode="overwrite")
     return written
 
 

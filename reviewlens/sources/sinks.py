@@ -15,12 +15,13 @@ def encode_messages(df: DataFrame, columns=None) -> DataFrame:
 
 
 def publish(messages: DataFrame, fmt: str = "kafka", options: dict | None = None,
-            path: str | None = None) -> None:
+            path: str | None = None, mode: str = "append") -> None:
     """Publishes a ``value`` column as keyless messages.
 
     ``kafka`` needs ``kafka.bootstrap.servers`` and ``topic`` in ``options``
     (and the Kafka connector on the classpath; its sink is at-least-once).
-    File formats write (append) under ``path``.
+    File formats write under ``path`` with ``mode`` (a batch job that is
+    re-run as a whole passes ``"overwrite"``).
     """
     writer = messages.select("value").write.options(**(options or {}))
     if fmt == "kafka":
@@ -28,9 +29,11 @@ def publish(messages: DataFrame, fmt: str = "kafka", options: dict | None = None
     elif fmt in FILE_FORMATS:
         if path is None:
             raise ValueError(f"format {fmt!r} needs a path")
-        writer.mode("append").format(fmt).save(path)
+        writer.mode(mode).format(fmt).save(path)
+    elif path:
+        writer.format(fmt).mode(mode).save(path)
     else:
-        writer.format(fmt).mode("append").save(path) if path else writer.format(fmt).save()
+        writer.format(fmt).save()
 
 
 REVIEW_MESSAGE_FIELDS = ("asin", "reviewerID", "reviewerName", "overall", "summary",
@@ -47,7 +50,10 @@ def append_predictions(df: DataFrame, fmt: str = "parquet", options: dict | None
                        path: str | None = None) -> None:
     """Appends scored rows to a store (Parquet by default, or any batch connector)."""
     writer = df.write.mode("append").format(fmt).options(**(options or {}))
-    writer.save(path) if path else writer.save()
+    if path:
+        writer.save(path)
+    else:
+        writer.save()
 
 
 def preview(df: DataFrame, n: int = 20) -> None:

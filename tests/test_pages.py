@@ -164,6 +164,9 @@ def test_collect_pages_outputs(spark, odd_dir, scratch_dir):
         assert ("reviewerName" in decoded) == (r.reviewerName is not None)
     messages = spark.read.text(os.path.join(out, "messages")).count()
     assert messages == len(rows)
+    page_jobs.collect_pages(
+        spark.read.schema(PAGE_SCHEMA).parquet(os.path.join(odd_dir, "review_pages.parquet")), out)
+    assert spark.read.text(os.path.join(out, "messages")).count() == len(rows)
     assert os.path.isdir(os.path.join(out, "rejects"))
     assert os.path.isdir(os.path.join(out, "empty_pages"))
 
