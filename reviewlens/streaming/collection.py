@@ -71,9 +71,12 @@ def collect_batch(batch: DataFrame, batch_id: int, outputs: CollectOutputs,
         frames = pages.collect_parsed(parsed)
         for name, frame in frames.items():
             write_batch(frame, outputs.path(name), batch_id)
-        if publish_format:
-            publish(frames["accepted"].select("value"), publish_format, publish_options,
-                    path=outputs.path("messages"))
+        if publish_format == "kafka":
+            publish(frames["accepted"].select("value"), "kafka", publish_options)
+        elif publish_format:
+            # File outputs stay idempotent: one partition per micro-batch.
+            write_batch(frames["accepted"].select("page_id", "pos", "value"),
+                        outputs.path("messages"), batch_id)
     finally:
         parsed.unpersist()
 
@@ -84,7 +87,8 @@ def start_collecting(page_stream: DataFrame, outputs: CollectOutputs,
 
     The accepted table carries each review's message in ``value``; pass
     ``publish_format="kafka"`` (with options) to also send the messages to a
-    topic (at-least-once, as Spark's Kafka sink is).
+    topic (at-least-once, as Spark's Kafka sink is), or any other value to
+    also write them, keyed by page and position, under ``messages``.
     """
     spark = page_stream.sparkSession
     for name, schema in SCHEMAS.items():
