@@ -138,6 +138,9 @@ _SQL_DIR = Path(__file__).parent / "sql"
 TOKENS_CTE_SQL = (_SQL_DIR / "tokens_cte.sql").read_text()
 FEATURE_HASH_CTE_SQL = (_SQL_DIR / "feature_hash_cte.sql").read_text()
 
+NAIVE_BAYES_SCORES_CTE_SQL = (_SQL_DIR / "naive_bayes_scores_cte.sql").read_text().replace(
+    "{tokens}", TOKENS_CTE_SQL).replace("{hash}", FEATURE_HASH_CTE_SQL)
+
 _ALL_TEXTS_SQL = """docs AS (
   SELECT review_id, NULL::INTEGER AS label, lower(reviewText) AS t
   FROM review_corpus WHERE reviewText IS NOT NULL)"""

@@ -81,6 +81,64 @@ FROM totals t CROSS JOIN range(0, 10000) f(feature)
 LEFT JOIN w ON w.label = t.label AND w.feature = f.feature
 """
 
+# The rebalanced rows with their side, and the train rows as documents for
+# the naive Bayes statement.
+SPLIT_CTE_SQL = f"""{labels.LABELLED_CTE_SQL}, {sampling.REBALANCED_CTE_SQL},
+split AS (
+  SELECT *, CASE WHEN substr(md5('split:1227:' || CAST(review_id AS VARCHAR)), 1, 8) < 'e6666666'
+                 THEN 'train' ELSE 'test' END AS split
+  FROM rebalanced),
+train_docs AS (SELECT CAST(review_id AS VARCHAR) AS doc_key, label, review AS t
+               FROM split WHERE split = 'train')"""
+
+SCORE_CORPUS_BATCH_SQL = f"""
+WITH {SPLIT_CTE_SQL},
+score_docs AS (SELECT CAST(review_id AS VARCHAR) AS doc_key, lower(reviewText) AS t
+               FROM review_corpus WHERE reviewText IS NOT NULL),
+{features.NAIVE_BAYES_SCORES_CTE_SQL}
+SELECT CAST(doc_key AS BIGINT) AS review_id, prediction, p_helpful FROM scores
+"""
+
+_TEST_METRICS_SQL = f"""{SPLIT_CTE_SQL},
+score_docs AS (SELECT CAST(review_id AS VARCHAR) AS doc_key, review AS t
+               FROM split WHERE split = 'test'),
+{features.NAIVE_BAYES_SCORES_CTE_SQL},
+cells AS (
+  SELECT CAST(count(*) FILTER (WHERE s.label = 0 AND c.prediction = 0.0) AS BIGINT) AS tn,
+         CAST(count(*) FILTER (WHERE s.label = 0 AND c.prediction = 1.0) AS BIGINT) AS fp,
+         CAST(count(*) FILTER (WHERE s.label = 1 AND c.prediction = 0.0) AS BIGINT) AS fn,
+         CAST(count(*) FILTER (WHERE s.label = 1 AND c.prediction = 1.0) AS BIGINT) AS tp
+  FROM split s JOIN scores c ON c.doc_key = CAST(s.review_id AS VARCHAR)
+  WHERE s.split = 'test'),
+f1 AS (
+  SELECT *, tn + fp + fn + tp AS n,
+         CASE WHEN tp + fp = 0 OR tp + fn = 0 OR tp = 0 THEN 0.0
+              ELSE 2.0 * tp / (2.0 * tp + fp + fn) END AS f1_pos,
+         CASE WHEN tn + fn = 0 OR tn + fp = 0 OR tn = 0 THEN 0.0
+              ELSE 2.0 * tn / (2.0 * tn + fn + fp) END AS f1_neg
+  FROM cells),
+metrics AS (
+  SELECT tn, fp, fn, tp, (tn + tp) / n AS accuracy,
+         ((tp + fn) / n) * f1_pos + ((tn + fp) / n) * f1_neg AS weighted_f1
+  FROM f1)"""
+
+MODEL_METRICS_SQL = f"""
+WITH {_TEST_METRICS_SQL}
+SELECT tn, fp, fn, tp, accuracy, weighted_f1 FROM metrics
+"""
+
+TRAIN_HELPFULNESS_MODEL_SQL = f"""
+WITH {_TEST_METRICS_SQL}
+SELECT CAST((SELECT count(*) FROM labelled) AS BIGINT) AS n_labelled,
+       CAST((SELECT count(*) FROM labelled WHERE label = 1) AS BIGINT) AS n_positive,
+       CAST((SELECT count(*) FROM labelled WHERE label = 0) AS BIGINT) AS n_negative,
+       CAST((SELECT count(*) FROM rebalanced WHERE label = 0) AS BIGINT) AS n_negative_kept,
+       CAST((SELECT count(*) FROM split WHERE split = 'train') AS BIGINT) AS n_train,
+       CAST((SELECT count(*) FROM split WHERE split = 'test') AS BIGINT) AS n_test,
+       accuracy, weighted_f1
+FROM metrics
+"""
+
 SUMMARY_COLUMNS = ("n_labelled", "n_positive", "n_negative", "n_negative_kept",
                    "n_train", "n_test", "accuracy", "weighted_f1")
 
