@@ -58,16 +58,32 @@ def _boundary(per_prefix: DataFrame, fraction: float):
     return (cut[0]["_prefix"], cut[0]["rest"]) if cut else None
 
 
-def _take(keyed: DataFrame, boundary, id_col: str) -> DataFrame:
-    if boundary is None:
-        return keyed.where(F.lit(False))
+def _cutoff(keyed: DataFrame, boundary, id_col: str):
+    """The last kept (sample key, id) inside the boundary prefix.
+
+    Only the boundary prefix's rows (about n / 2^PREFIX_BITS) are ranked;
+    Spark keeps at most ``rest`` rows per task before the shuffle.
+    """
     prefix, rest = boundary
-    below = keyed.where(F.col("_prefix") < prefix)
-    rank = Window.partitionBy("_prefix").orderBy("_sample_key", id_col)
-    edge = (keyed.where(F.col("_prefix") == prefix)
-            .withColumn("_rank", F.row_number().over(rank))
-            .where(F.col("_rank") <= rest).drop("_rank"))
-    return below.unionByName(edge)
+    order = Window.partitionBy("_prefix").orderBy("_sample_key", id_col)
+    row = (keyed.where(F.col("_prefix") == prefix).select("_prefix", "_sample_key", id_col)
+           .withColumn("_rank", F.row_number().over(order))
+           .where(F.col("_rank") == rest).collect())
+    return row[0]["_sample_key"], row[0][id_col]
+
+
+def _kept(boundary, cutoff, id_col: str) -> Column:
+    """Predicate selecting the rows below the cut: whole prefixes before the
+    boundary and, inside it, keys up to the cut-off (keys are unique, since
+    ties on the hash are broken by the id)."""
+    if boundary is None:
+        return F.lit(False)
+    prefix, _ = boundary
+    key, rid = cutoff
+    return ((F.col("_prefix") < prefix)
+            | ((F.col("_prefix") == prefix)
+               & ((F.col("_sample_key") < key)
+                  | ((F.col("_sample_key") == key) & (F.col(id_col) <= rid)))))
 
 
 def downsample(df: DataFrame, fraction: float = 0.5, seed: int = SEED,
@@ -76,13 +92,15 @@ def downsample(df: DataFrame, fraction: float = 0.5, seed: int = SEED,
 
     Distributed: one small aggregate counts rows per hash prefix (at most
     2^PREFIX_BITS rows); a running total over that table finds the boundary
-    prefix; rows below it are kept by a filter and only the boundary prefix
-    (about n / 2^PREFIX_BITS rows) is ranked.  No ``limit`` and no global
-    row number, so nothing funnels through one task.
+    prefix; only that prefix's rows (about n / 2^PREFIX_BITS) are ranked to
+    find the last kept key; the result is then one filter over one scan.  No
+    ``limit`` and no global row number, so nothing funnels through one task.
     """
     keyed = _with_prefix(df, seed, id_col)
     per_prefix = keyed.groupBy("_prefix").agg(F.count(F.lit(1)).alias("cnt"))
-    return _take(keyed, _boundary(per_prefix, fraction), id_col).select(*df.columns)
+    boundary = _boundary(per_prefix, fraction)
+    cutoff = _cutoff(keyed, boundary, id_col) if boundary else None
+    return keyed.where(_kept(boundary, cutoff, id_col)).select(*df.columns)
 
 
 def rebalance_counted(labelled: DataFrame, fraction: float = 0.5, seed: int = SEED,
@@ -101,9 +119,11 @@ def rebalance_counted(labelled: DataFrame, fraction: float = 0.5, seed: int = SE
         boundary = _boundary(per.where(F.col("label") == 0).select("_prefix", "cnt"), fraction)
     finally:
         per.unpersist()
-    positives = keyed.where(F.col("label") == 1)
-    negatives = _take(keyed.where(F.col("label") == 0), boundary, id_col)
-    return positives.unionByName(negatives).select(*labelled.columns), counts
+    negative = F.col("label") == 0
+    cutoff = _cutoff(keyed.where(negative), boundary, id_col) if boundary else None
+    # One scan: every positive, and the negatives below the cut.
+    kept = (F.col("label") == 1) | (negative & _kept(boundary, cutoff, id_col))
+    return keyed.where(kept).select(*labelled.columns), counts
 
 
 def expected_sample_size(n: int, fraction: float = 0.5) -> int:
@@ -112,13 +132,12 @@ def expected_sample_size(n: int, fraction: float = 0.5) -> int:
 
 
 def rebalance(labelled: DataFrame, fraction: float = 0.5, seed: int = SEED) -> DataFrame:
-    """All positives plus ``floor(fraction * m)`` of the ``m`` negatives (UNION ALL).
+    """All positives plus ``floor(fraction * m)`` of the ``m`` negatives, as one
+    filter over one scan.
 
     This halves the negatives; it does not equalise the classes.
     """
-    positives = labelled.where(F.col("label") == 1)
-    negatives = downsample(labelled.where(F.col("label") == 0), fraction, seed)
-    return positives.unionByName(negatives)
+    return rebalance_counted(labelled, fraction, seed)[0]
 
 
 def split_threshold(train_fraction: float) -> str:
