@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reviewlens.functions import helpful_label, normalize_text
 
 HELPFUL_THRESHOLD = 10
-LABELLED_COLUMNS = ("review_id", "reviewerID", "vote", "review", "label")
 
 
 def with_text(reviews: DataFrame, *extra: str) -> DataFrame:

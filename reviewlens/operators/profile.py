@@ -274,7 +274,7 @@ REVIEWER_REPORT = "stat_review_by_user"
 POPULARITY_REPORT = "stat_review_for_product"
 REACH_REPORT = "stat_user_product"
 VOTE_REPORT = "vote"
-VOTE_RATING_REPORT = "vote_rating_{rating}"
+VOTE_RATING_PREFIX = "vote_rating_"  # followed by the rating, e.g. vote_rating_5.0
 # Keys of the basic report; the last one keeps its historical spelling.
 BASIC_KEYS = ("n_review", "n_reviewer", "n_product", "n_ratting")
 
@@ -336,10 +336,10 @@ def profile_reports(reviews: DataFrame, ratings=STAR_RATINGS) -> DataFrame:
         .when(gid == _BY_RATING_BUCKET, F.array(
             _entry(F.lit(VOTE_REPORT), F.col("bucket"), k),
             _entry(F.when(F.col("overall").isin(ratings),
-                          F.concat(F.lit("vote_rating_"), F.col("overall").cast("string")))
+                          F.concat(F.lit(VOTE_RATING_PREFIX), F.col("overall").cast("string")))
                    .otherwise(null_report), F.col("bucket"), k),
         ))
-        .otherwise(F.array(
+        .when(gid == _BY_RATING, F.array(
             _entry(F.lit(RATING_REPORT), F.col("overall"), k),
             _entry(F.lit(BASIC_REPORT), F.lit("n_ratting"), F.col("overall").isNotNull().cast("int")),
             _entry(F.lit(BASIC_REPORT), F.lit("n_review"), k),
@@ -349,7 +349,7 @@ def profile_reports(reviews: DataFrame, ratings=STAR_RATINGS) -> DataFrame:
     # Entries that every report shows even when no row feeds them.
     spark = reviews.sparkSession
     always = [(BASIC_REPORT, key) for key in BASIC_KEYS] + [(VOTE_REPORT, NO_VOTE)] + [
-        (f"vote_rating_{r}", NO_VOTE) for r in ratings]
+        (f"{VOTE_RATING_PREFIX}{r}", NO_VOTE) for r in ratings]
     zeros = spark.range(1).select(F.explode(F.array(*[
         _entry(F.lit(rep), F.lit(key), F.lit(0)) for rep, key in always])).alias("e")).select("e.*")
 
