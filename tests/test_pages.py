@@ -192,3 +192,89 @@ def test_extraction_matches_tree_extractor(spark, request, which):
             assert {f: h[f] for f in fields} == w
             checked += 1
     assert checked > 0
+
+
+def _py_date(date_text):
+    """reviewTime by the rule: text after the first whole word "on" and its space."""
+    if date_text is None:
+        return None
+    i = 0
+    while True:
+        j = date_text.find("on ", i)
+        if j < 0:
+            return None
+        before = date_text[j - 1] if j > 0 else ""
+        if not (before.isalnum() or before == "_") and len(date_text) > j + 3:
+            return date_text[j + 3:]
+        i = j + 1
+
+
+def _py_normalize(r):
+    date = _py_date(r.date_text)
+    if date is None:
+        return "no_date", None
+    if r.profile_href is None or "/profile/" not in r.profile_href:
+        return "no_profile", None
+    if r.rating_text is None:
+        return "no_rating", None
+    try:
+        overall = float(r.rating_text[:3])
+    except ValueError:
+        overall = None
+    if r.vote_text is None:
+        vote = 0
+    elif r.vote_text.startswith("One"):
+        vote = 1
+    else:
+        digits = ""
+        for ch in r.vote_text:
+            if ch.isdigit() or (digits and ch == ","):
+                digits += ch
+            elif digits:
+                break
+        vote = int(digits.replace(",", "")) if digits.replace(",", "") else None
+    return None, {
+        "page_id": r.page_id, "pos": r.pos, "asin": r.asin,
+        "reviewerID": r.profile_href.split("/profile/", 1)[1], "reviewerName": r.reviewer_name,
+        "overall": overall, "summary": r.title.strip(), "reviewTime": date,
+        "verified": r.badge == "Verified Purchase", "reviewText": r.body.strip(), "vote": vote}
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_normalize_and_rejects_match_python_rules(spark, request, which):
+    tables = request.getfixturevalue(which)
+    extracted = page_jobs.extracted_reviews(spark, tables).collect()
+    want_rejects, want_rows = {}, {}
+    for r in extracted:
+        reason, row = _py_normalize(r)
+        if reason:
+            want_rejects[(r.page_id, r.pos)] = reason
+        else:
+            want_rows[(r.page_id, r.pos)] = row
+    got_rejects = {(r.page_id, r.pos): r.reason
+                   for r in page_jobs.page_review_rejects(spark, tables).collect()}
+    assert got_rejects == want_rejects
+    got_rows = {(r.page_id, r.pos): r.asDict() for r in page_jobs.normalized_reviews(spark, tables).collect()}
+    assert got_rows == want_rows
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_pages_without_reviews_match_tree_extractor(spark, request, which):
+    from tests import html_tree
+    tables = request.getfixturevalue(which)
+    rows = spark.read.parquet(os.path.join(tables, "review_pages.parquet")).collect()
+    want = {(r.page_id, r.url, r.status) for r in rows
+            if r.html is not None and not html_tree.reviews(r.html)}
+    got = {tuple(r) for r in page_jobs.pages_without_reviews(spark, tables).collect()}
+    assert got == want
+
+
+def test_page_scores_are_consistent(spark, odd_dir):
+    scored = page_jobs.score_page_reviews(spark, odd_dir).collect()
+    recent = {(r.page_id, r.pos): r.reviewText for r in page_jobs.recent_reviews(spark, odd_dir).collect()}
+    assert {(r.page_id, r.pos) for r in scored} == set(recent)
+    by_text = {}
+    for r in scored:
+        assert 0.0 <= r.p_helpful <= 1.0 and (r.prediction == 1.0) == (r.p_helpful > 0.5)
+        by_text.setdefault(recent[(r.page_id, r.pos)], set()).add(round(r.p_helpful, 12))
+    assert all(len(v) == 1 for v in by_text.values())
