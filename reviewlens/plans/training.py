@@ -257,6 +257,8 @@ def train_model(reviews: DataFrame, path: str, estimator=None,
         fitted = model.fit_on_counts(hashed.where(F.col("split") == "train"), featurize,
                                      estimator=estimator)
         model.save_model(fitted, path)
+        for key in [k for k in _LOADED_MODELS if k[1] == path]:
+            _LOADED_MODELS.pop(key)
         saved = model.load_model(path)
         # The saved model's fitted stages (IDF, classifier) over the cached
         # counts of the test rows; its first three stages are stateless.
@@ -304,15 +306,29 @@ def helpfulness_logistic_model(spark: SparkSession, tables_dir: str) -> DataFram
     return _summary_frame(spark, values, {"classifier": "logistic_regression"})
 
 
+# Models loaded in this process, by (application, saved path); training a
+# path drops its entries, so later calls load the new model.
+_LOADED_MODELS: dict = {}
+
+
 def ensure_model(spark: SparkSession, tables_dir: str):
-    """Loads the folder's saved model, training and saving it first if needed."""
+    """The folder's saved model, training and saving it first if needed.
+
+    A model already loaded by this process from the same path is reused
+    instead of being read from storage again.
+    """
     path = model_path(spark, tables_dir)
+    key = (spark.sparkContext.applicationId, path)
     with WORK_LOCK:
+        if key in _LOADED_MODELS:
+            return _LOADED_MODELS[key]
         try:
-            return model.load_model(path)
+            fitted = model.load_model(path)
         except Exception:  # no model saved at this path yet
             train_model(read_review_corpus(spark, tables_dir), path)
-            return model.load_model(path)
+            fitted = model.load_model(path)
+        _LOADED_MODELS[key] = fitted
+        return fitted
 
 
 def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
