@@ -18,7 +18,6 @@ def maybe(strategy):
     return st.one_of(st.none(), strategy)
 
 
-
 @st.composite
 def review(draw):
     parts = [f'<div class="{draw(st.sampled_from(["review", "card review", "a-section review x"]))}">']
