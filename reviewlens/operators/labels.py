@@ -57,6 +57,25 @@ def class_counts(labelled: DataFrame, rebalanced: DataFrame) -> DataFrame:
             .select("stage", F.col("label").cast("int").alias("label"), "n"))
 
 
+def class_counts_marked(marked: DataFrame, kept_col: str = "kept") -> DataFrame:
+    """:func:`class_counts` from labelled rows flagged as kept by rebalancing,
+    in one aggregate over one scan."""
+    spark = marked.sparkSession
+    per_label = marked.groupBy("label").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.sum(F.col(kept_col).cast("int")).alias("rebalanced"))
+    stages = per_label.select("label", F.explode(F.array(
+        F.struct(F.lit("labelled").alias("stage"), F.col("labelled").alias("n")),
+        F.struct(F.lit("rebalanced").alias("stage"), F.col("rebalanced").alias("n")))).alias("e"))
+    zeros = spark.range(1).select(F.explode(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.lit(label).alias("label"), F.lit(0).alias("n"))
+        for stage in ("labelled", "rebalanced") for label in (0, 1)])).alias("z")).select("z.*")
+    return (stages.select(F.col("e.stage").alias("stage"), "label", F.col("e.n").alias("n"))
+            .unionByName(zeros).groupBy("stage", "label")
+            .agg(F.sum("n").cast("bigint").alias("n"))
+            .select("stage", F.col("label").cast("int").alias("label"), "n"))
+
+
 LABELLED_CTE_SQL = r"""labelled AS (
   SELECT review_id, reviewerID, vote, lower(reviewText) AS review, overall,
          CASE WHEN vote IS NULL THEN 0 WHEN vc > 10 THEN 1 END AS label

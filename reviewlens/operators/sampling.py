@@ -103,12 +103,14 @@ def downsample(df: DataFrame, fraction: float = 0.5, seed: int = SEED,
     return keyed.where(_kept(boundary, cutoff, id_col)).select(*df.columns)
 
 
-def rebalance_counted(labelled: DataFrame, fraction: float = 0.5, seed: int = SEED,
-                      id_col: str = "review_id") -> tuple[DataFrame, dict]:
-    """:func:`rebalance` plus the labelled class counts, from one pass.
+def rebalance_marked(labelled: DataFrame, fraction: float = 0.5, seed: int = SEED,
+                     id_col: str = "review_id") -> tuple[DataFrame, dict]:
+    """The labelled rows with a boolean ``kept`` column marking the rebalanced
+    set, plus the labelled class counts.
 
     Rows are counted per (label, hash prefix) once; that small table gives
-    both the class sizes and the negatives' cut.
+    both the class sizes and the negatives' cut.  ``kept`` is a plain
+    predicate, so the marked rows come from one scan.
     """
     keyed = _with_prefix(labelled, seed, id_col)
     per = (keyed.groupBy("label", "_prefix").agg(F.count(F.lit(1)).alias("cnt"))
@@ -121,9 +123,15 @@ def rebalance_counted(labelled: DataFrame, fraction: float = 0.5, seed: int = SE
         per.unpersist()
     negative = F.col("label") == 0
     cutoff = _cutoff(keyed.where(negative), boundary, id_col) if boundary else None
-    # One scan: every positive, and the negatives below the cut.
     kept = (F.col("label") == 1) | (negative & _kept(boundary, cutoff, id_col))
-    return keyed.where(kept).select(*labelled.columns), counts
+    return keyed.withColumn("kept", kept).select(*labelled.columns, "kept"), counts
+
+
+def rebalance_counted(labelled: DataFrame, fraction: float = 0.5, seed: int = SEED,
+                      id_col: str = "review_id") -> tuple[DataFrame, dict]:
+    """:func:`rebalance` plus the labelled class counts, from one pass."""
+    marked, counts = rebalance_marked(labelled, fraction, seed, id_col)
+    return marked.where(F.col("kept")).drop("kept"), counts
 
 
 def expected_sample_size(n: int, fraction: float = 0.5) -> int:

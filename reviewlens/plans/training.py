@@ -173,8 +173,8 @@ def rebalanced_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled and rebalanced rows per class."""
-    labelled = labelled_reviews(spark, tables_dir)
-    return labels.class_counts(labelled, sampling.rebalance(labelled))
+    marked, _ = sampling.rebalance_marked(labelled_reviews(spark, tables_dir))
+    return labels.class_counts_marked(marked)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
