@@ -99,3 +99,23 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
                              loading.LOAD_REVIEW_CORPUS_SQL, odd_dir)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_small_selectors(spark):
+    from reviewlens.functions import has_vote
+    from reviewlens.operators import catalog, labels
+    df = spark.createDataFrame(
+        [(1, True, 5.0, None, 1304380800), (2, False, 4.0, "3", 0), (3, None, 5.0, "12", 86399)],
+        "review_id long, verified boolean, overall double, vote string, unixReviewTime long")
+    assert [r.review_id for r in profile.with_verified(df, True).collect()] == [1]
+    assert [r.review_id for r in profile.with_verified(df, False).collect()] == [2]
+    assert sorted(r.review_id for r in profile.with_rating(df, 5).collect()) == [1, 3]
+    assert [r.v for r in df.orderBy("review_id").select(has_vote("vote").alias("v")).collect()] == [
+        False, True, True]
+    days = {r.review_id: r.review_day for r in profile.with_review_day(df).collect()}
+    assert days == {1: "2011 05 03", 2: "1970 01 01", 3: "1970 01 01"}
+    labelled = df.withColumn("label", F.when(F.col("vote").isNull(), 0).otherwise(1))
+    assert [r.review_id for r in labels.of_class(labelled, 0).collect()] == [1]
+    a = spark.createDataFrame([("Toys", "0001")], "category string, asin string")
+    b = spark.createDataFrame([("Toys", "0001"), ("Books", "0002")], "category string, asin string")
+    assert catalog.combine_seeds(a, b).count() == 3
