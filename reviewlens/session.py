@@ -6,7 +6,7 @@ import hashlib
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens import __version__
 
@@ -26,21 +26,18 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder that holds everything jobs keep.
 
-    Raises when the session has none: jobs must not fall back to a
-    machine-local folder on a cluster.
+    This is the folder named by ``spark.checkpoint.dir`` itself, not the
+    per-application subfolder Spark adds to it, so models, stores and stream
+    checkpoints are found again by the next process.  Sessions without that
+    setting use a folder under ``spark.sql.warehouse.dir`` named for the
+    application; what they keep lasts as long as the application.
     """
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:  # sessions without a SparkContext (Spark Connect)
-        root = None
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor "
-            "shares (for example on HDFS or object storage)")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_work/{spark.conf.get('spark.app.id')}"
     return root.rstrip("/")
 
 
@@ -63,18 +60,15 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
 
 
-def spread(df, key: str, min_partitions: int | None = None):
-    """Hash-partitions ``df`` by ``key`` when it arrives in fewer partitions than
-    the cluster has cores (for example one large row group), so CPU-heavy
-    text work uses every core.  Inputs that already have enough partitions
-    are returned unchanged and cost no shuffle.
+def keep(df: DataFrame, *parts: str) -> DataFrame:
+    """``df`` written once as Parquet to a new folder under the checkpoint folder and read back.
+
+    Cuts lineage: later steps reread the written rows instead of recomputing
+    them, also after executors are lost.
     """
-    try:
-        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): keep the plan
-        return df
-    return df.repartition(want, key) if have < want else df
+    path = fresh_work_path(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Held while a job trains a shared model or advances a stream checkpoint, so
