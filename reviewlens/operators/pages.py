@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from reviewlens.functions import strip_whitespace
 from reviewlens.operators import html_reviews
-from reviewlens.session import spread
 
 # Ship the extractor with the task closure, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[html_reviews.__name__])
@@ -45,17 +44,13 @@ def asin_from_url(url: str | Column = "url") -> Column:
     return F.regexp_extract(c, r"/product-reviews/([^/?#]*)", 1)
 
 
-def parse_pages(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def parse_pages(pages: DataFrame) -> DataFrame:
     """Runs the HTML walk over pages with markup: review rows plus a marker row
-    (``pos`` NULL) per page without reviews.
-
-    A small input that arrives in fewer partitions than the cluster has cores
-    is spread by page id first, so parsing uses every core; large inputs keep
-    their scan partitions and are not shuffled.
+    (``pos`` NULL) per page without reviews.  Pages are parsed in their scan
+    partitions and never shuffled.
     """
-    with_html = spread(pages.where(F.col("html").isNotNull()).select(
-        "page_id", "url", F.col("status").cast("int").alias("status"), "html"), "page_id",
-        min_partitions)
+    with_html = pages.where(F.col("html").isNotNull()).select(
+        "page_id", "url", F.col("status").cast("int").alias("status"), "html")
     return with_html.mapInPandas(html_reviews.extract_batches, EXTRACT_SCHEMA)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import features, labels, metrics, model, naive_bayes, sampling
-from reviewlens.session import WORK_LOCK, dataset_key, spread, work_path
+from reviewlens.session import WORK_LOCK, dataset_key, work_path
 from reviewlens.sources import read_review_corpus
 
 # SQL (DuckDB) stating what the training-set jobs return, over a view ``review_corpus``;
@@ -154,11 +154,9 @@ def labelled_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviews with text as (review_id, reviewerID, vote, review), spread for
-    token work."""
-    texts = labels.with_text(read_review_corpus(spark, tables_dir)).withColumnRenamed(
+    """Reviews with text as (review_id, reviewerID, vote, review)."""
+    return labels.with_text(read_review_corpus(spark, tables_dir)).withColumnRenamed(
         "reviewText", "review")
-    return spread(texts, "review_id")
 
 
 def labels_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +206,7 @@ def _labelled_features(labelled: DataFrame) -> DataFrame:
 
 
 def _labelled_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = spread(labelled_reviews(spark, tables_dir), "review_id")
+    labelled = labelled_reviews(spark, tables_dir)
     return features.remove_stop_words(features.tokenize(labelled))
 
 
@@ -243,7 +241,7 @@ def train_model(reviews: DataFrame, path: str, estimator=None,
     labelled = labels.label_reviews(reviews, threshold)
     rebalanced, counts = sampling.rebalance_counted(labelled, fraction, seed)
     n_pos, n_neg = counts.get(1, 0), counts.get(0, 0)
-    marked = spread(sampling.with_split(rebalanced, train_fraction, seed), "review_id")
+    marked = sampling.with_split(rebalanced, train_fraction, seed)
     # Tokenize and hash the text once; only the sparse counts are cached for
     # the split counts, both fits and the held-out scoring.
     featurize = model.featurizer()
@@ -347,5 +345,5 @@ def model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_corpus_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every corpus review that has text with the saved model."""
     fitted = ensure_model(spark, tables_dir)
-    texts = spread(labels.with_text(read_review_corpus(spark, tables_dir)), "review_id")
+    texts = labels.with_text(read_review_corpus(spark, tables_dir))
     return model.score(texts, fitted).select("review_id", "prediction", "p_helpful")
