@@ -25,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.blocks import (
-    BLOCK_BYTES, block_count, pack, slice_bounds, text_slices, unpack)
+from reviewlens.llm.blocks import block_count, pack, slice_bounds, text_slices, unpack
 from reviewlens.llm.textblocks import Fingerprints, byte_codes, covered, text_buffer
 
 MIN_BYTES = 50
+#: Text bytes in a block; a task holds some 60 bytes of working data for each.
+BLOCK_BYTES = 4 << 20
 _LAST = (1 << 63) - 1
 
 
@@ -56,7 +57,7 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[_Runs, list]:
     """The runs of a block and, per slice, (first byte, fingerprints) for single positions."""
-    seed_length = max(1, length // 3)
+    seed_length = max(1, 2 * length // 5)
     found, slices = [], []
     for first, last in text_slices(offsets, 1 << 20):
         base, own = offsets[first], offsets[first:last + 1] - offsets[first]
