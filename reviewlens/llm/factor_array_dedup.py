@@ -119,42 +119,51 @@ class _Block:
         self.table, self.rank = _in_id_order(table)
         self.data, self.offsets = text_buffer(self.table["text"])
         self.runs, self.slices = _runs(self.data, self.offsets, length)
-        keys, index, self.which = np.unique(self.runs.around, return_index=True, return_inverse=True)
-        order = np.argsort(self.runs.seed[index], kind="stable")
-        self.seeds, self.keys = self.runs.seed[index][order], keys[order]
-        place = np.empty(len(order), dtype=np.int64)
-        place[order] = np.arange(len(order))
-        self.which = place[self.which]
-        self.edges = slice_bounds(self.seeds, slices)
+        self.keys, index, self.which_key = np.unique(
+            self.runs.around, return_index=True, return_inverse=True)
+        self.seeds, index, self.which_seed, count = np.unique(
+            self.runs.seed[index], return_index=True, return_inverse=True, return_counts=True)
+        # A seed with one surrounding here names it; the index compares it with other blocks'.
+        self.sole, self.many = self.keys[index], count > 1
+        self.which_seed = self.which_seed[self.which_key]
+        self.key_edges = slice_bounds(self.keys, slices)
+        self.seed_edges = slice_bounds(self.seeds, slices)
 
     def judge(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """(runs that are copies throughout, runs whose positions must be ordered singly)."""
         earlier = np.zeros(len(self.keys), dtype=bool)
-        varied = np.zeros(len(self.keys), dtype=bool)
+        varied = np.zeros(len(self.seeds), dtype=bool)
         for i, a, b in zip(*(answers[c].to_pylist() for c in ("slice", "earlier", "varied"))):
             if b is not None:
-                n = self.edges[i + 1] - self.edges[i]
-                earlier[self.edges[i]:self.edges[i + 1]] = unpack(a, n)
-                varied[self.edges[i]:self.edges[i + 1]] = unpack(b, n)
-        copied = earlier[self.which] | _earlier_here(
-            self.which, self.rank[self.runs.owner], len(self.keys))
-        return copied, varied[self.which] & ~copied
+                _fill(earlier, self.key_edges, i, a)
+                _fill(varied, self.seed_edges, i, b)
+        copied = earlier[self.which_key] | _earlier_here(
+            self.which_key, self.rank[self.runs.owner], len(self.keys))
+        return copied, varied[self.which_seed] & ~copied
 
 
-def _questions(block: int, edges: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
-    used = np.flatnonzero(np.diff(edges))
+def _fill(flags: np.ndarray, edges: np.ndarray, i: int, packed: bytes) -> None:
+    flags[edges[i]:edges[i + 1]] = unpack(packed, edges[i + 1] - edges[i])
+
+
+def _questions(block: int, *columns: tuple[str, np.ndarray, np.ndarray]) -> pa.Table:
+    """A row for each slice that any (name, values, slice edges) has values for."""
+    used = np.flatnonzero(sum(np.diff(edges) for _, _, edges in columns))
     return pa.table({
         "slice": pa.array(used, pa.int32()),
         "block": pa.array(np.full(len(used), block), pa.int32()),
     } | {name: pa.array([values[edges[i]:edges[i + 1]].tobytes() for i in used], pa.binary())
-         for name, values in columns.items()})
+         for name, values, edges in columns})
 
 
 def _ask_runs(length: int, slices: int):
     def ask(table: pa.Table) -> pa.Table:
         own = _Block(table, length, slices)
-        return _questions(table["block"][0].as_py(), own.edges, {
-            "seeds": own.seeds.astype(np.uint32), "keys": own.keys})
+        return _questions(
+            table["block"][0].as_py(), ("keys", own.keys, own.key_edges),
+            ("seeds", own.seeds.astype(np.uint32), own.seed_edges),
+            ("sole", own.sole.astype(np.uint32), own.seed_edges),
+            ("many", own.many, own.seed_edges))
     return ask
 
 
@@ -174,16 +183,18 @@ def _joined(column: pa.ChunkedArray, kind) -> tuple[np.ndarray, np.ndarray]:
 def _order_runs(table: pa.Table) -> pa.Table:
     table = table.sort_by("block")
     keys, edges = _joined(table["keys"], np.uint64)
-    seeds, _ = _joined(table["seeds"], np.uint32)
     _, earlier = _previous_smaller(keys)
-    # How many different surroundings each seed has.
-    _, which, counts = np.unique(seeds, return_inverse=True, return_counts=True)
-    copies = np.bincount(which[earlier], minlength=len(counts))
-    varied = (counts - copies > 1)[which]
-    spans = list(zip(edges[:-1], edges[1:]))
+    seeds, seed_edges = _joined(table["seeds"], np.uint32)
+    sole, many = (_joined(table[c], kind)[0] for c, kind in (("sole", np.uint32), ("many", bool)))
+    # Seeds are cut to 32 bits: two that agree by chance only cause closer looks.
+    _, index, which = np.unique(seeds, return_index=True, return_inverse=True)
+    varied = np.bincount(which[many | (sole != sole[index][which])], minlength=len(index)) > 0
     return pa.table({"block": table["block"], "slice": table["slice"],
-                     "earlier": pa.array([pack(earlier[a:b]) for a, b in spans], pa.binary()),
-                     "varied": pa.array([pack(varied[a:b]) for a, b in spans], pa.binary())})
+                     "earlier": _packed(earlier, edges), "varied": _packed(varied[which], seed_edges)})
+
+
+def _packed(flags: np.ndarray, edges: np.ndarray) -> pa.Array:
+    return pa.array([pack(flags[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())
 
 
 def _ask_positions(length: int, slices: int):
@@ -192,7 +203,7 @@ def _ask_positions(length: int, slices: int):
         _, single = own.judge(answers)
         _, prints, _ = _positions(own.runs, single, own.slices, length)
         keys = np.unique(prints)
-        return _questions(table["block"][0].as_py(), slice_bounds(keys, slices), {"keys": keys})
+        return _questions(table["block"][0].as_py(), ("keys", keys, slice_bounds(keys, slices)))
     return ask
 
 
@@ -201,8 +212,7 @@ def _order_positions(table: pa.Table) -> pa.Table:
     keys, edges = _joined(table["keys"], np.uint64)
     _, earlier = _previous_smaller(keys)
     return pa.table({"block": table["block"], "slice": table["slice"],
-                     "earlier": pa.array([pack(earlier[a:b]) for a, b in zip(edges[:-1], edges[1:])],
-                                         pa.binary()),
+                     "earlier": _packed(earlier, edges),
                      "varied": pa.nulls(len(table), pa.binary())})
 
 
@@ -215,7 +225,7 @@ def _remove(length: int, slices: int):
         edges, earlier = slice_bounds(keys, slices), np.zeros(len(keys), dtype=bool)
         for i, a, b in zip(*(answers[c].to_pylist() for c in ("slice", "earlier", "varied"))):
             if b is None:
-                earlier[edges[i]:edges[i + 1]] = unpack(a, edges[i + 1] - edges[i])
+                _fill(earlier, edges, i, a)
         at = at[earlier[which] | _earlier_here(which, own.rank[owner], len(keys))]
         starts = np.append(own.runs.start[copied], at)
         ends = np.append((own.runs.start + own.runs.length)[copied] - 1, at) + length
@@ -268,7 +278,8 @@ def remove_later_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     blocks = _deal_in_id_order(rows, n)
     answer = "block int, slice int, earlier binary, varied binary"
     runs = (blocks.groupBy("block")
-            .applyInArrow(_ask_runs(min_bytes, n), "slice int, block int, seeds binary, keys binary")
+            .applyInArrow(_ask_runs(min_bytes, n), "slice int, block int, keys binary, seeds binary, "
+                                                   "sole binary, many binary")
             .groupBy("slice").applyInArrow(_order_runs, answer))
     positions = (blocks.groupBy("block").cogroup(runs.groupBy("block"))
                  .applyInArrow(_ask_positions(min_bytes, n), "slice int, block int, keys binary")
