@@ -20,8 +20,12 @@ def _with_smallest(edges: DataFrame) -> DataFrame:
     return edges.withColumn("side", F.pmod("node", F.lit(7))).join(low, ["node", "side"])
 
 
-def _state(edges: DataFrame):
-    return edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every larger node hangs on one other, which hangs on none."""
+    ends = (edges.select(F.col("node").alias("at"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .unionAll(edges.select("other", F.lit(0), F.lit(1))))
+    return ends.groupBy("at").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up + down > 1").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -34,8 +38,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = keep(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
                  .where("a is not null and b is not null and a != b").distinct(), "links")
-    state = _state(edges)
-    while True:
+    while not _are_stars(edges):
         # Larger neighbours of each node move to its smallest neighbour.
         both = edges.unionAll(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = (_with_smallest(both).where("other > node")
@@ -43,11 +46,7 @@ def components(links: DataFrame) -> DataFrame:
         # Smaller neighbours of each node, and the node itself, do the same.
         small = _with_smallest(large)
         edges = keep(small.select("node", F.col("low").alias("other"))
-                     .unionAll(small.select(F.col("other").alias("node"), F.col("low").alias("other")))
+                     .unionAll(small.select("other", "low"))
                      .where("node != other").distinct(), "links")
-        now = _state(edges)
-        if now == state:
-            break
-        state = now
     roots = edges.select(F.col("other").alias("node")).distinct()
     return edges.unionAll(roots.withColumn("other", F.col("node"))).withColumnRenamed("other", "component")
