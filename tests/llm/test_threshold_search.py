@@ -19,7 +19,7 @@ def by_rule(vectors, k):
 def test_matches_all_pairs_with_ties_and_odd_rows(spark, frame, scratch_dir):
     rnd = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rnd.normal(size=6).round(1)], 0) for i in range(300)]
-    rows += [(400 + i, [0.5] * 6, 1) for i in range(20)] + [(450, None, 1), (500, [1.0, None, 0, 0, 0, 0], 1),
+    rows += [(400 + i, [0.5] * 6, 1) for i in range(20)] + [(450, None, 1), (500, [1.0, None, 0.0, 0.0, 0.0, 0.0], 1),
                                                            (550, [math.nan] * 6, 1), (600, [math.inf] * 6, 1)]
     frame(rows, "vec_id long, embedding array<float>, block int").write.parquet(f"{scratch_dir}/embeddings.parquet")
     got = sorted(map(tuple, nearest_embeddings(spark, scratch_dir).collect()))
