@@ -30,11 +30,11 @@ def _features(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     every, size = F.split(F.lower(text), r"\s+"), F.greatest(F.length(text), F.lit(1))
     distinct = F.array_distinct(every)
-    share = lambda letters: F.length(text) - F.length(F.translate(text, letters, ""))
+    share = lambda letters: F.regexp_count(text, F.lit(letters))
     mark = lambda name, value, steps: F.concat(
         F.lit(f" {name} "), F.least(F.lit(5), F.ceil(steps * value)).cast("string"))
     return F.concat(distinct, F.array(
-        mark("symbols", share("#*$%&|<>!") / size, 100), mark("capitals", share("ABCDEFGHIJKLMNOPQRSTUVWXYZ") / size, 10),
+        mark("symbols", share("[#*$%&|<>!]") / size, 100), mark("capitals", share("[A-Z]") / size, 10),
         mark("distinct", F.size(distinct) / F.size(every), 5)))
 
 
