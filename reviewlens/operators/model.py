@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import normalize_text
@@ -100,6 +100,12 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a pipeline was saved at ``path``; storage errors are raised."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def load_model(path: str) -> PipelineModel:
     """Loads a saved pipeline from any Hadoop-readable path."""
     return PipelineModel.load(path)

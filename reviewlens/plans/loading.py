@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import category_from_source_file, review_day, vote_count
 from reviewlens.operators import catalog, profile
-from reviewlens.session import dataset_key, work_path
+from reviewlens.session import dataset_key, fresh_work_path
 from reviewlens.sources import read_review_corpus, read_seed_table
 from reviewlens.sources.files import read_written_seeds, write_product_seeds
 from reviewlens.sources.reports import read_reports, write_reports
@@ -58,29 +58,29 @@ def typed_corpus(reviews: DataFrame) -> DataFrame:
 def write_corpus_table(typed: DataFrame, path: str) -> None:
     """Writes the typed corpus partitioned by category, overwriting.
 
-    No shuffle: each task writes its own rows per category, so a large
-    category never funnels into one writer.
+    Rows are gathered by category first, so that few files are written;
+    adaptive execution splits a large category over several writers.
     """
-    typed.write.mode("overwrite").partitionBy("category").parquet(path)
+    typed.hint("rebalance", "category").write.mode("overwrite").partitionBy("category").parquet(path)
 
 
 def load_review_corpus_into(reviews: DataFrame, path: str) -> DataFrame:
     """Loads reviews into a category-partitioned table at ``path`` and reads it back."""
-    write_corpus_table(typed_corpus(reviews).drop("source_file"), path)
-    spark = reviews.sparkSession
-    return spark.read.parquet(path).select(*LOADED_COLUMNS)
+    typed = typed_corpus(reviews).drop("source_file")
+    write_corpus_table(typed, path)
+    return reviews.sparkSession.read.schema(typed.schema).parquet(path).select(*LOADED_COLUMNS)
 
 
 def load_review_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus as a typed, category-partitioned table under the checkpoint folder."""
-    path = work_path(spark, "corpus", dataset_key(tables_dir))
+    path = fresh_work_path(spark, "corpus", dataset_key(tables_dir))
     return load_review_corpus_into(read_review_corpus(spark, tables_dir), path)
 
 
 def extract_product_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct products per category, written as one headed CSV list per category
     and read back as text."""
-    path = work_path(spark, "seeds", dataset_key(tables_dir))
+    path = fresh_work_path(spark, "seeds", dataset_key(tables_dir))
     write_product_seeds(catalog.product_catalog(read_review_corpus(spark, tables_dir)), path)
     return read_written_seeds(spark, path)
 
@@ -98,6 +98,6 @@ def page_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_corpus_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Computes the eleven profile reports in one pass, writes each as
     ``<report>.json`` and returns what was written as (report, key, n)."""
-    path = work_path(spark, "reports", dataset_key(tables_dir))
+    path = fresh_work_path(spark, "reports", dataset_key(tables_dir))
     write_reports(profile.profile_reports(read_review_corpus(spark, tables_dir)), path)
     return read_reports(spark, path).select("report", "key", F.col("n").cast("bigint"))

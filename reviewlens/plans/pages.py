@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import model, pages
 from reviewlens.plans.training import ensure_model
-from reviewlens.session import dataset_key, work_path
+from reviewlens.session import dataset_key, fresh_work_path
 from reviewlens.sources import read_pages
 from reviewlens.sources.sinks import publish
 
@@ -65,7 +65,7 @@ def collect_pages(page_rows: DataFrame, out_dir: str, message_format: str = "tex
 
 def collect_page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collects the folder's fetched pages into accepted review messages."""
-    out_dir = work_path(spark, "collect", dataset_key(tables_dir))
+    out_dir = fresh_work_path(spark, "collect", dataset_key(tables_dir))
     return collect_pages(read_pages(spark, tables_dir), out_dir).select(*COLLECTED_COLUMNS)
 
 

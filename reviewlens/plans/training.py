@@ -320,11 +320,9 @@ def ensure_model(spark: SparkSession, tables_dir: str):
     with WORK_LOCK:
         if key in _LOADED_MODELS:
             return _LOADED_MODELS[key]
-        try:
-            fitted = model.load_model(path)
-        except Exception:  # no model saved at this path yet
+        if not model.is_saved(spark, path):
             train_model(read_review_corpus(spark, tables_dir), path)
-            fitted = model.load_model(path)
+        fitted = model.load_model(path)
         _LOADED_MODELS[key] = fitted
         return fitted
 

@@ -52,13 +52,14 @@ def read_product_seeds(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def write_product_seeds(catalog: DataFrame, path: str) -> None:
     """One headed CSV list (column ``asin``) per category folder, overwriting."""
-    (catalog.select("asin", "category").write.mode("overwrite")
-     .partitionBy("category").option("header", True).csv(path))
+    (catalog.select("asin", "category").hint("rebalance", "category").write.mode("overwrite")
+     .partitionBy("category").option("header", True).option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_written_seeds(spark: SparkSession, path: str) -> DataFrame:
     """Reads back lists written by :func:`write_product_seeds`, ids as text."""
     schema = T.StructType([T.StructField("asin", T.StringType()),
                            T.StructField("category", T.StringType())])
-    return (spark.read.schema(schema).option("header", True).csv(path)
+    return (spark.read.schema(schema).option("header", True).option("nullValue", "\\N").csv(path)
             .select("category", "asin"))

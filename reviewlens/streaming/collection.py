@@ -75,7 +75,7 @@ def collect_batch(batch: DataFrame, batch_id: int, outputs: CollectOutputs,
             publish(frames["accepted"].select("value"), "kafka", publish_options)
         elif publish_format:
             # File outputs stay idempotent: one partition per micro-batch.
-            write_batch(frames["accepted"].select("page_id", "pos", "value"),
+            write_batch(frames["accepted"].select("value"),
                         outputs.path("messages"), batch_id)
     finally:
         parsed.unpersist()
@@ -88,7 +88,7 @@ def start_collecting(page_stream: DataFrame, outputs: CollectOutputs,
     The accepted table carries each review's message in ``value``; pass
     ``publish_format="kafka"`` (with options) to also send the messages to a
     topic (at-least-once, as Spark's Kafka sink is), or any other value to
-    also write them, keyed by page and position, under ``messages``.
+    also write them, one ``value`` for each review, under ``messages``.
     """
     spark = page_stream.sparkSession
     for name, schema in SCHEMAS.items():

@@ -140,3 +140,18 @@ def test_loading_jobs_match_sql(spark, request, which):
     assert_same_rows(loading.load_review_corpus(spark, tables), loading.LOAD_REVIEW_CORPUS_SQL, tables)
     assert_same_rows(loading.profile_corpus_reports(spark, tables),
                      loading.PROFILE_CORPUS_REPORTS_SQL, tables)
+
+
+def test_seed_ids_with_blanks_and_empty_ids_survive_the_round_trip(spark, scratch_dir):
+    from reviewlens.sources import files
+    rows = [("Books", " B1"), ("Books", ""), ("Books", "007 "), ("123", 'a"b')]
+    files.write_product_seeds(spark.createDataFrame(rows, "category string, asin string"), f"{scratch_dir}/seeds")
+    assert sorted(map(tuple, files.read_written_seeds(spark, f"{scratch_dir}/seeds").collect())) == sorted(rows)
+
+
+def test_an_earlier_result_stays_readable_after_a_second_call(spark, sf_tiny):
+    from reviewlens.plans import loading
+    for job in (loading.load_review_corpus, loading.extract_product_seeds):
+        first = job(spark, sf_tiny)
+        job(spark, sf_tiny)
+        assert first.count() > 0
