@@ -3,8 +3,8 @@
 A classifier trained on a table of labels gives each document a probability
 for every domain.  Nonnegative rates are then fitted by projected gradient
 descent on the squared difference between expected and wanted token totals.
-A step needs one small sum over all documents, and a document's rate follows
-from its own probabilities and the steps taken so far.
+A document's rate follows from its own probabilities and the steps taken so
+far, so a step needs only the tokens of each combination of probabilities.
 
 Everything is built from Spark SQL functions.
 """
@@ -23,19 +23,28 @@ DOMAINS = ("clean", "junk", "toxic")
 MOST_LABELLED, TELLING_WORDS = 20_000, 100
 LEAST_SEEN, TIMES_AS_FREQUENT = 5, 3
 ROUNDS, CLOSE_ENOUGH = 40, 0.001
+#: Rounded probabilities have at most some 500,000 combinations, however many documents there are.
+PROBABILITY_DIGITS = 3
 
 
-def _features(text: Column) -> Column:
-    """The distinct lower-case words of a text, and marks for its shares of symbols, capitals and new words."""
-    text = F.coalesce(text, F.lit(""))
-    every, size = F.split(F.lower(text), r"\s+"), F.greatest(F.length(text), F.lit(1))
-    distinct = F.array_distinct(every)
-    share = lambda letters: F.regexp_count(text, F.lit(letters))
+def _with_features(docs: DataFrame) -> DataFrame:
+    """Adds ``n_tokens`` and ``features``: lower-case words, and marks for the shares of symbols, capitals and new words.
+
+    Each step is a column of its own, so that a text is split only once.
+    """
+    text = F.coalesce("text", F.lit(""))
+    blanks = F.regexp_replace(F.lower(text), r"[\t-\r]", " ")
+    size = F.greatest(F.length(text), F.lit(1))
+    share = lambda letters: F.regexp_count(text, F.lit(letters)) / size
     mark = lambda name, value, steps: F.concat(
         F.lit(f" {name} "), F.least(F.lit(5), F.ceil(steps * value)).cast("string"))
-    return F.concat(distinct, F.array(
-        mark("symbols", share("[#*$%&|<>!]") / size, 100), mark("capitals", share("[A-Z]") / size, 10),
-        mark("distinct", F.size(distinct) / F.size(every), 5)))
+    return (docs.withColumn("words", F.array_remove(F.split(blanks, " "), ""))
+            .withColumn("n_tokens", F.size("words").cast("bigint"))
+            .withColumn("distinct", F.array_distinct("words"))
+            .withColumn("features", F.concat("distinct", F.array(
+                mark("symbols", share("[#*$%&|<>!]"), 100), mark("capitals", share("[A-Z]"), 10),
+                mark("distinct", F.size("distinct") / F.greatest("n_tokens", F.lit(1)), 5))))
+            .drop("text", "words", "distinct"))
 
 
 def domain_probabilities(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -48,8 +57,10 @@ def domain_probabilities(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sample = (labels.select(F.col("doc_id").alias("labelled"), domain.alias("domain"))
               .where("domain is not null and labelled is not null")
               .orderBy(F.xxhash64("labelled"), "labelled", "domain").limit(MOST_LABELLED))
-    told = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select(
-        "domain", F.explode(_features(F.col("text"))).alias("word"))
+    docs = docs.select("doc_id", "text")
+    told = _with_features(docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("domain", "text")).select(
+        # No row lacks features; plain explode would also test them on all documents, before the join.
+        "domain", F.explode_outer("features").alias("word"))
     seen = keep(told.groupBy("word").agg(*[F.count_if(F.col("domain") == d).alias(d) for d in DOMAINS]), "words")
     # Every document has exactly one symbol mark, so the marks count the documents.
     marks = seen.where(F.startswith("word", F.lit(" symbols "))).agg(*[F.sum(d) for d in DOMAINS]).first()
@@ -66,23 +77,25 @@ def domain_probabilities(docs: DataFrame, labels: DataFrame) -> DataFrame:
     share = lambda row, d: (row[d] + 0.5) / (totals[d] + 1)
     constant = {d: math.log((totals[d] + 1) / (everything + len(DOMAINS))) + sum(
         math.log(1 - share(w, d)) for w in words) for d in DOMAINS}
-    found = F.array_intersect(_features(F.col("text")), F.array(*[F.lit(w.word) for w in words]).cast("array<string>"))
+    found = F.array_intersect("features", F.array(*[F.lit(w.word) for w in words]).cast("array<string>"))
     weights = F.create_map(*[x for w in words for x in (F.lit(w.word), F.array(
         *[F.lit(math.log(share(w, d) / (1 - share(w, d)))) for d in DOMAINS]))]) if words else None
     add = lambda acc, w: F.zip_with(acc, F.element_at(weights, w), lambda a, b: a + b)
     start = F.array(*[F.lit(constant[d]) for d in DOMAINS])
     scores = F.aggregate(found, start, add) if words else start
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                       F.size(F.filter(F.split(text, r"\s+"), lambda w: w != "")).cast("bigint").alias("n_tokens"),
-                       scores.alias("scores"))
+    rows = _with_features(docs.withColumn("row", F.monotonically_increasing_id())).select(
+        "row", "doc_id", "n_tokens", scores.alias("scores"))
     odds = F.transform("scores", lambda s: F.exp(s - F.array_max("scores")))
     rows = rows.withColumn("odds", odds).withColumn("sum", F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
-    return rows.select("row", "doc_id", "n_tokens", *[(F.col("odds")[i] / F.col("sum")).alias(d) for i, d in enumerate(DOMAINS)])
+    return rows.select("row", "doc_id", "n_tokens", *[
+        F.round(F.col("odds")[i] / F.col("sum"), PROBABILITY_DIGITS).alias(d) for i, d in enumerate(DOMAINS)])
 
 
 def fit_rates(documents: DataFrame, weights: dict[str, float]) -> Column:
-    """The rate of each row of :func:`domain_probabilities`, as an expression over its columns.
+    """The rate of a document, as an expression over its probabilities.
+
+    ``documents`` has ``n_tokens`` and the probabilities, a row for each
+    document or the sum of those with equal probabilities.
 
     Steps are measured in tokens, so documents with equal probabilities get
     equal rates whatever their length.
@@ -92,12 +105,15 @@ def fit_rates(documents: DataFrame, weights: dict[str, float]) -> Column:
     squares = documents.agg(*[F.sum(F.col("n_tokens") * F.col(d) * F.col(d)).alias(d) for d in DOMAINS],
                             F.sum("n_tokens").alias("all")).first()
     wanted = {d: weights.get(d, 0.0) * (squares["all"] or 0) / (sum(weights.values()) or 1) for d in DOMAINS}
-    rate = one
+    close = CLOSE_ENOUGH * (squares["all"] or 0)
+    rate, before = one, None
     for _ in range(ROUNDS):
         now = documents.agg(*[tokens(d, rate).alias(d) for d in DOMAINS]).first()
         missing = {d: wanted[d] - (now[d] or 0) for d in DOMAINS}
-        if max(map(abs, missing.values())) <= CLOSE_ENOUGH * (squares["all"] or 0):
+        settled = before is not None and max(abs(missing[d] - before[d]) for d in DOMAINS) <= close / 10
+        if settled or max(map(abs, missing.values())) <= close:
             break
+        before = missing
         step = sum(F.col(d) * F.lit(missing[d] / squares[d]) for d in DOMAINS if squares[d])
         rate = F.greatest(F.lit(0.0), rate + step)
     return rate
@@ -114,8 +130,9 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float])
     one; without labels all domains are equally likely.  Other columns take no part.
     """
     documents = keep(domain_probabilities(docs, labels), "domains")
+    profiles = keep(documents.groupBy(*DOMAINS).agg(F.sum("n_tokens").alias("n_tokens")), "profiles")
     lot = F.pmod(F.xxhash64("doc_id", "row"), F.lit(1_000_000)) / 1_000_000
-    return (documents.withColumn("rate", fit_rates(documents, weights))
+    return (documents.withColumn("rate", fit_rates(profiles, weights))
             .withColumn("copies", F.floor(F.col("rate") + lot).cast("int")))
 
 
