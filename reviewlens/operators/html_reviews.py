@@ -15,12 +15,15 @@ element whose id is ``cm_cr-review_list``:
 * ``title`` and ``body``: all text under ``review-title`` and
   ``review-text-content``, joined with nothing between pieces ("" if absent).
 
-Entities are decoded; nothing is trimmed.  A page without reviews yields one
+Reviews inside a review, such as those after one that is never closed, are
+reviews of their own.  An element written as ``<div/>`` is empty.  Entities are
+decoded; nothing is trimmed.  A page without reviews yields one
 marker row whose ``pos`` is None.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -55,112 +58,100 @@ def _matches(rule, tag, classes, attrs) -> bool:
     return tag == "span" and attrs.get("data-hook") == value
 
 
+class _Review:
+    """What has been read of one review element."""
+
+    def __init__(self):
+        self.fields = dict.fromkeys(OUTPUT_FIELDS) | dict.fromkeys(JOINED_TEXT_FIELDS, "")
+        self.seen = set()        # first-match fields whose element was found
+        self.open = Counter()    # open elements inside the review, by role
+
+    def roles(self, tag, classes, attrs) -> list[str]:
+        """Notes an element inside the review; returns the roles it has while it is open."""
+        roles = []
+        if PROFILE_CLASS in classes and "profile_href" not in self.seen:
+            self.seen.add("profile_href")
+            if "href" in attrs:
+                self.fields["profile_href"] = attrs["href"]
+            else:
+                roles.append("profile_link")
+        elif "href" in attrs and self.open["profile_link"] and self.fields["profile_href"] is None:
+            self.fields["profile_href"] = attrs["href"]
+        for field, rule in FIRST_TEXT_FIELDS.items():
+            if field not in self.seen and _matches(rule, tag, classes, attrs):
+                self.seen.add(field)
+                self.fields[field] = ""
+                roles.append(field)
+        roles += [field for field, rule in JOINED_TEXT_FIELDS.items() if _matches(rule, tag, classes, attrs)]
+        if RATING_CLASS in classes and "rating_text" not in self.seen:
+            self.seen.add("rating_text")
+            roles.append("rating_text")
+        self.open.update(roles)
+        return roles
+
+    def add_text(self, data):
+        for field in (*FIRST_TEXT_FIELDS, *JOINED_TEXT_FIELDS):
+            if self.open[field]:
+                self.fields[field] += data
+        if self.open["rating_text"] and self.fields["rating_text"] is None and data.strip():
+            self.fields["rating_text"] = data
+
+
 class _ReviewListParser(HTMLParser):
+    """Reviews can lie inside one another, so an element can play a part in several of them."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack = []          # open elements: [tag, roles]
+        self.stack = []          # open elements: (tag, is the list, is a review, roles in open reviews)
         self.list_depth = 0      # open elements that are the review list
-        self.review = None       # fields of the review being read
-        self.reviews = []
-
-    # -- helpers -----------------------------------------------------------
-    def _open(self, tag, attrs_list, void):
-        attrs = {k: (v if v is not None else "") for k, v in attrs_list}
+        self.open_reviews = []   # outermost first
+        self.reviews = []        # in document order
+
+    def _close(self, element):
+        _, is_list, is_review, roles = element
+        self.list_depth -= is_list
+        if is_review:
+            self.open_reviews.pop()
+        for review, names in roles:
+            review.open.subtract(names)
+
+    def handle_starttag(self, tag, attrs, empty=False):
+        attrs = {k: (v if v is not None else "") for k, v in attrs}
         classes = set(attrs.get("class", "").split())
-        roles = []
-        if attrs.get("id") == REVIEW_LIST_ID:
-            roles.append("list")
-            self.list_depth += 1
-        if self.review is None and self.list_depth and REVIEW_CLASS in classes and (
-                "list" not in roles):
-            self.review = {"_open": {}, "_done": set(), "_joined": {}}
-            roles.append("review")
-        rev = self.review
-        if rev is not None:
-            if PROFILE_CLASS in classes and "profile_href" not in rev["_done"]:
-                rev["_done"].add("profile_href")
-                if "href" in attrs:
-                    rev["profile_href"] = attrs["href"]
-                else:
-                    rev["_open"]["profile_link"] = rev["_open"].get("profile_link", 0) + 1
-                    roles.append("profile_link")
-            elif "href" in attrs and rev["_open"].get("profile_link"):
-                if "profile_href" not in rev:
-                    rev["profile_href"] = attrs["href"]
-            for field, rule in FIRST_TEXT_FIELDS.items():
-                if field not in rev["_done"] and _matches(rule, tag, classes, attrs):
-                    rev["_done"].add(field)
-                    rev[field] = ""
-                    rev["_open"][field] = rev["_open"].get(field, 0) + 1
-                    roles.append(field)
-            for field, rule in JOINED_TEXT_FIELDS.items():
-                if _matches(rule, tag, classes, attrs):
-                    rev["_joined"].setdefault(field, "")
-                    rev["_open"][field] = rev["_open"].get(field, 0) + 1
-                    roles.append(field)
-            if RATING_CLASS in classes and "rating" not in rev["_done"]:
-                rev["_done"].add("rating")
-                rev["_open"]["rating"] = rev["_open"].get("rating", 0) + 1
-                roles.append("rating")
-        if not void:
-            self.stack.append((tag, roles))
-
-    def _close_roles(self, roles):
-        for role in roles:
-            if role == "list":
-                self.list_depth -= 1
-            elif role == "review":
-                rev = self.review
-                rec = {f: rev.get(f) for f in OUTPUT_FIELDS if f not in JOINED_TEXT_FIELDS}
-                for f in JOINED_TEXT_FIELDS:
-                    rec[f] = rev["_joined"].get(f, "")
-                self.reviews.append(rec)
-                self.review = None
-            elif self.review is not None:
-                self.review["_open"][role] -= 1
-
-    # -- tokenizer callbacks -------------------------------------------------
-    def handle_starttag(self, tag, attrs):
-        self._open(tag, attrs, tag in VOID_TAGS)
+        roles = [(review, names) for review in self.open_reviews if (names := review.roles(tag, classes, attrs))]
+        is_review = self.list_depth > 0 and REVIEW_CLASS in classes
+        if is_review:
+            self.open_reviews.append(_Review())
+            self.reviews.append(self.open_reviews[-1])
+        is_list = attrs.get("id") == REVIEW_LIST_ID
+        self.list_depth += is_list
+        element = (tag, is_list, is_review, roles)
+        if empty or tag in VOID_TAGS:
+            self._close(element)
+        else:
+            self.stack.append(element)
 
     def handle_startendtag(self, tag, attrs):
-        self._open(tag, attrs, True)
+        self.handle_starttag(tag, attrs, empty=True)
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
                 while len(self.stack) > i:
-                    _, roles = self.stack.pop()
-                    self._close_roles(reversed(roles))
+                    self._close(self.stack.pop())
                 return
 
     def handle_data(self, data):
-        rev = self.review
-        if rev is None or not data:
-            return
-        opened = rev["_open"]
-        for field in FIRST_TEXT_FIELDS:
-            if opened.get(field):
-                rev[field] += data
-        for field in JOINED_TEXT_FIELDS:
-            if opened.get(field):
-                rev["_joined"][field] += data
-        if opened.get("rating") and "rating_text" not in rev and data.strip():
-            rev["rating_text"] = data
-
-    def finish(self):
-        self.close()
-        while self.stack:
-            _, roles = self.stack.pop()
-            self._close_roles(reversed(roles))
-        return self.reviews
+        for review in self.open_reviews:
+            review.add_text(data)
 
 
 def parse_reviews(html: str) -> list[dict]:
     """Raw fields of every review element in the page's review list, in order."""
     parser = _ReviewListParser()
     parser.feed(html)
-    return parser.finish()
+    parser.close()
+    return [review.fields for review in parser.reviews]
 
 
 def extract_batches(batches):

@@ -72,15 +72,7 @@ def reviews(markup):
     root = parse(markup)
     out = []
     for lst in (n for n in walk(root) if n.attrs.get("id") == "cm_cr-review_list"):
-        def outer_reviews(node):
-            for child in node.children:
-                if isinstance(child, Node):
-                    if "review" in child.classes:
-                        yield child
-                    else:
-                        yield from outer_reviews(child)
-        for rev in outer_reviews(lst):
-            out.append(rev)
+        out = [n for n in walk(lst) if "review" in n.classes]
         break
     rows = []
     for rev in out:
