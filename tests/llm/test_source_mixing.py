@@ -25,3 +25,11 @@ def test_odd_rows_and_missing_labels(frame):
     labels = frame([(None, 1, 0), (7, None, None)], "doc_id long, quality int, toxic int")
     assert sorted(r.n_tokens for r in mixing_rates(docs, labels, {"clean": 1.0}).collect()) == [0, 0, 2]
     assert mixing_rates(docs.limit(0), labels, {"clean": 1.0}).count() == 0
+
+
+def test_words_are_counted_and_empty_tables_are_rated(spark):
+    schema, labels = "doc_id bigint, text string, words string", "doc_id bigint, quality int, toxic int"
+    texts = [(1, " Two\t\nwords ", "x"), (2, None, None), (3, "", "y"), (None, "one", None), (None, "one", None)]
+    rated = mixing_rates(spark.createDataFrame(texts, schema), spark.createDataFrame([], labels), {"clean": 1.0})
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in rated.collect()) == [(0, 1), (0, 1), (1, 2), (2, 0), (3, 0)]
+    assert mixing_rates(spark.createDataFrame([], schema), spark.createDataFrame([], labels), {"clean": 1.0}).count() == 0
