@@ -50,6 +50,16 @@ def page_frontier(seeds: DataFrame, pages: int = PAGES_PER_PRODUCT,
                     F.format_string(url_template, F.col("asin"), F.col("page")).alias("url")))
 
 
+def pages_to_fetch(frontier: DataFrame, pages: DataFrame) -> DataFrame:
+    """Frontier rows whose address has no successful fetch yet.
+
+    A fetch succeeded when its status is 200 and it brought a page, even one
+    without reviews; addresses that only failed stay listed.
+    """
+    fetched = pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select("url").distinct()
+    return frontier.join(fetched, "url", "left_anti").select("asin", "page", "url")
+
+
 PRODUCT_CATALOG_SQL = r"""
 SELECT DISTINCT regexp_replace(source_file, '_5\.json$', '') AS category, asin FROM review_corpus
 """

@@ -8,7 +8,7 @@ MurmurHash3 differs from SQL ``hash``).  Sparse vectors are turned into
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
 
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,6 @@ NUM_FEATURES = 10000
 MIN_DOC_FREQ = 10
 STOP_WORD_LOCALE = "en_US"
 
-_SPARSE_JSON = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
 def tokenizer(input_col: str = "review", output_col: str = "words") -> Tokenizer:
@@ -66,8 +65,7 @@ def tf_idf(df: DataFrame, input_col: str = "tf", output_col: str = "features",
 def sparse_entries(df: DataFrame, vector_col: str, keep: tuple[str, ...],
                    index_col: str = "feature", value_col: str = "value") -> DataFrame:
     """One row per stored entry of a sparse vector column, with ``keep`` columns."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _SPARSE_JSON)
-    return (df.select(*keep, parsed["v"].alias("_v"))
+    return (df.select(*keep, F.unwrap_udt(vector_col).alias("_v"))
             .select(*keep, F.explode(F.arrays_zip(F.col("_v.indices").alias("i"),
                                                   F.col("_v.values").alias("x"))).alias("_e"))
             .select(*keep, F.col("_e.i").cast("int").alias(index_col),
@@ -112,8 +110,7 @@ def class_feature_stats(docs: DataFrame, input_col: str = "filtered", label_col:
     at most ``labels * (num_features + 1)`` keys per task.
     """
     counted = hashed_counts(docs.select(label_col, input_col), input_col, "_tf", num_features)
-    parsed = F.from_json(F.to_json(F.struct(F.col("_tf").alias("v"))), _SPARSE_JSON)["v"]
-    vectors = counted.select(F.col(label_col).alias("label"), parsed.alias("_v"))
+    vectors = counted.select(F.col(label_col).alias("label"), F.unwrap_udt("_tf").alias("_v"))
     entries = F.concat(
         F.arrays_zip(F.col("_v.indices").alias("i"), F.col("_v.values").alias("x")),
         F.array(F.struct(F.lit(DOC_MARKER).alias("i"), F.lit(0.0).alias("x"))))
@@ -134,7 +131,7 @@ def idf_from_stats(stats: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFr
 
 # SQL (DuckDB) stating what the token and feature jobs return, over a view
 # ``review_corpus``; the tests compare the jobs with it.
-_SQL_DIR = Path(__file__).parent / "sql"
+_SQL_DIR = resources.files("reviewlens.operators") / "sql"
 TOKENS_CTE_SQL = (_SQL_DIR / "tokens_cte.sql").read_text()
 FEATURE_HASH_CTE_SQL = (_SQL_DIR / "feature_hash_cte.sql").read_text()
 

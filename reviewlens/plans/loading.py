@@ -9,7 +9,8 @@ from reviewlens.functions import category_from_source_file, review_day, vote_cou
 from reviewlens.operators import catalog, profile
 from reviewlens.session import dataset_key, fresh_work_path
 from reviewlens.sources import read_review_corpus, read_seed_table
-from reviewlens.sources.files import read_written_seeds, write_product_seeds
+from reviewlens.sources.files import (
+    is_json_object, parse_review_lines, read_review_lines, read_written_seeds, with_load_ids, write_product_seeds)
 from reviewlens.sources.reports import read_reports, write_reports
 
 LOADED_COLUMNS = ("review_id", "reviewerID", "asin", "overall", "vote", "vote_count",
@@ -71,6 +72,23 @@ def load_review_corpus_into(reviews: DataFrame, path: str) -> DataFrame:
     return reviews.sparkSession.read.schema(typed.schema).parquet(path).select(*LOADED_COLUMNS)
 
 
+def load_review_files(spark: SparkSession, files: str | list[str], path: str) -> DataFrame:
+    """Loads raw JSON-lines review files, one per category, into a typed table.
+
+    The table goes to ``<path>/reviews``, partitioned by category; lines that
+    are no JSON object go to ``<path>/rejects`` as (source_file, line).  Every
+    review gets an id that stays the same when the same files are loaded again.
+    """
+    lines = read_review_lines(spark, files)
+    (lines.where(~is_json_object("line")).write.mode("overwrite").parquet(f"{path}/rejects"))
+    reviews = parse_review_lines(with_load_ids(lines.where(is_json_object("line"))))
+    typed = typed_corpus(reviews).drop("source_file")
+    write_corpus_table(typed, f"{path}/reviews")
+    columns = [c for c in LOADED_COLUMNS if c not in ("review_day", "category")]
+    return (spark.read.schema(typed.schema).parquet(f"{path}/reviews")
+            .select(*columns, "style", "review_day", "category"))
+
+
 def load_review_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus as a typed, category-partitioned table under the checkpoint folder."""
     path = fresh_work_path(spark, "corpus", dataset_key(tables_dir))

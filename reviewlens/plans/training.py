@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions import category_from_source_file, helpful_label, vote_count
 from reviewlens.operators import features, labels, metrics, model, naive_bayes, sampling
 from reviewlens.session import WORK_LOCK, dataset_key, work_path
 from reviewlens.sources import read_review_corpus
@@ -200,11 +201,6 @@ def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.term_frequencies(_filtered(spark, tables_dir))
 
 
-def _labelled_features(labelled: DataFrame) -> DataFrame:
-    tokens = features.remove_stop_words(features.tokenize(labelled))
-    return features.term_frequencies(tokens, keep=("review_id", "label"))
-
-
 def _labelled_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = labelled_reviews(spark, tables_dir)
     return features.remove_stop_words(features.tokenize(labelled))
@@ -345,3 +341,46 @@ def score_corpus_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = ensure_model(spark, tables_dir)
     texts = labels.with_text(read_review_corpus(spark, tables_dir))
     return model.score(texts, fitted).select("review_id", "prediction", "p_helpful")
+
+
+def prediction_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: the share of reviews predicted helpful beside the share labelled helpful.
+
+    Every category of the corpus has a row; a rate without reviews is NULL.
+    """
+    fitted = ensure_model(spark, tables_dir)
+    reviews = read_review_corpus(spark, tables_dir).select(
+        category_from_source_file("source_file").alias("category"), "reviewText",
+        helpful_label("vote").alias("label"))
+    scored = model.score(reviews.where(F.col("reviewText").isNotNull()), fitted).select(
+        "category", "prediction", "label")
+    textless = reviews.where(F.col("reviewText").isNull()).select(
+        "category", F.lit(None).cast("double").alias("prediction"), F.lit(None).cast("int").alias("label"))
+    counts = scored.unionByName(textless).groupBy("category").agg(
+        F.count("prediction").alias("n_scored"), F.count_if(F.col("prediction") == 1.0).alias("n_predicted"),
+        F.count("label").alias("n_labelled"), F.count_if(F.col("label") == 1).alias("n_helpful"))
+    return counts.select(
+        "category", "n_scored", "n_predicted", F.try_divide("n_predicted", "n_scored").alias("predicted_rate"),
+        "n_labelled", "n_helpful", F.try_divide("n_helpful", "n_labelled").alias("labelled_rate"))
+
+
+def top_helpful_of(scored: DataFrame, k: int = 10) -> DataFrame:
+    """Each product's ``k`` most helpful reviews, every text once.
+
+    Equal scores go by vote count, then by the lower id.  Repeated texts fold
+    before the shuffle, and each task passes on at most ``k`` rows a product.
+    """
+    order = F.struct((-F.col("p_helpful")).alias("a"), (-F.coalesce(vote_count("vote"), F.lit(-1))).alias("b"),
+                     "review_id", "vote", "p_helpful")
+    texts = scored.groupBy("asin", "reviewText").agg(F.min(order).alias("_o"))
+    place = F.row_number().over(Window.partitionBy("asin").orderBy("_o.a", "_o.b", "_o.review_id"))
+    return (texts.withColumn("rank", place).where(F.col("rank") <= k)
+            .select("asin", "rank", "_o.review_id", "_o.p_helpful", "_o.vote", "reviewText"))
+
+
+def top_helpful_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's ten reviews that the saved model finds most helpful."""
+    fitted = ensure_model(spark, tables_dir)
+    texts = read_review_corpus(spark, tables_dir).where(F.col("reviewText").isNotNull()).select(
+        "asin", "review_id", "vote", "reviewText")
+    return top_helpful_of(model.score(texts, fitted))

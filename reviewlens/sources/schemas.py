@@ -2,6 +2,7 @@
 
 from pyspark.sql import types as T
 
+# The corpus table's style has these three entries; raw files may hold any.
 STYLE_TYPE = T.StructType([
     T.StructField("Size:", T.StringType()),
     T.StructField("Color:", T.StringType()),
@@ -21,13 +22,14 @@ REVIEW_JSON_SCHEMA = T.StructType([
     T.StructField("reviewerName", T.StringType()),
     T.StructField("reviewTime", T.StringType()),
     T.StructField("unixReviewTime", T.LongType()),
-    T.StructField("style", STYLE_TYPE),
+    T.StructField("style", T.MapType(T.StringType(), T.StringType())),
 ])
 
 # The loaded corpus: the JSON fields plus a row id and the source file name.
 REVIEW_CORPUS_SCHEMA = T.StructType(
     [T.StructField("review_id", T.LongType())]
-    + list(REVIEW_JSON_SCHEMA.fields)
+    + list(REVIEW_JSON_SCHEMA.fields[:-1])
+    + [T.StructField("style", STYLE_TYPE)]
     + [T.StructField("source_file", T.StringType())]
 )
 

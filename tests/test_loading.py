@@ -13,7 +13,6 @@ from reviewlens.sources.files import (
     read_product_seeds,
     read_reviews,
     read_written_seeds,
-    with_load_ids,
     write_product_seeds,
 )
 from reviewlens.sources.reports import read_reports, write_reports
@@ -74,12 +73,11 @@ def test_json_lines_reader(spark, scratch_dir):
                              "style": {"Color:": " Red"}}) + "\n")
         fh.write(json.dumps({"reviewerID": "R2", "asin": "0000000001", "overall": 1.0,
                              "verified": False, "vote": 3}) + "\n")
-    df = with_load_ids(read_reviews(spark, path))
+    df = read_reviews(spark, path)
     rows = df.orderBy("reviewerID").collect()
     assert [r.vote for r in rows] == ["1,234", "3"]
     assert rows[0].asin == "0000000001" and rows[1].reviewText is None
     assert rows[0].source_file == "Toys_5.json" and rows[0]["style"]["Color:"] == " Red"
-    assert len({r.review_id for r in rows}) == 2
 
 
 def test_profile_reports_match_single_reports(spark, odd_dir, scratch_dir):
@@ -87,7 +85,10 @@ def test_profile_reports_match_single_reports(spark, odd_dir, scratch_dir):
     path = os.path.join(scratch_dir, "reports")
     names = write_reports(profile.profile_reports(reviews), path)
     assert len(names) == 11
-    assert sorted(os.listdir(path)) == sorted(f"{n}.json" for n in names)
+    files = [f for f in os.listdir(path) if not f.startswith(".")]  # hidden ones hold checksums
+    assert sorted(files) == sorted(f"{n}.json" for n in names)
+    with open(os.path.join(path, "vote_rating_3.0.json")) as fh:
+        assert "0" in json.load(fh)
     got = {(r.report, r.key): r.n for r in read_reports(spark, path).collect()}
 
     def expect(report, frame, key_col):
@@ -155,3 +156,46 @@ def test_an_earlier_result_stays_readable_after_a_second_call(spark, sf_tiny):
         first = job(spark, sf_tiny)
         job(spark, sf_tiny)
         assert first.count() > 0
+
+
+def test_raw_review_files_load_with_lasting_ids(spark, scratch_dir):
+    # Lines made up for the test: an unusual style key, numeric votes, copies, and lines that are no object.
+    good = {"asin": "007", "vote": 12, "style": {"gr\u00f6\u00dfe": " XL"}, "overall": 4.0, "verified": True,
+            "unixReviewTime": 1304380800, "colour": "ignored"}
+    bad = ["[1, 2]", '{"asin": "1"', '{"asin": "1"} {"asin": "2"}', "null", "text"]
+    lines = [json.dumps(good), "", "   ", *bad, json.dumps({"asin": "2", "vote": "1,234"}), *['{"asin": "3"}'] * 5]
+    folder = os.path.join(scratch_dir, "raw")
+    os.makedirs(folder)
+    for name in ("12_5.json", "Toys_5.json"):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+    def load(name, partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        return loading.load_review_files(spark, folder, os.path.join(scratch_dir, name)).collect()
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        first, again = load("one", "3"), load("two", "5")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    by_id = {r.review_id: r for r in first}
+    assert by_id == {r.review_id: r for r in again}
+    assert len(first) == 14 and len({r.review_id for r in first}) == 14
+    row = next(r for r in first if r.asin == "007" and r.category == "12")
+    assert (row.vote, row.vote_count, row["style"], row.verified, row.overall) == (
+        "12", 12, {"gr\u00f6\u00dfe": " XL"}, True, 4.0)
+    assert {r.vote_count for r in first if r.asin == "2"} == {1234}
+    rejects = spark.read.parquet(os.path.join(scratch_dir, "one", "rejects")).collect()
+    assert sorted(r.line for r in rejects) == sorted(bad * 2)
+
+
+def test_pages_to_fetch_leaves_out_fetched_addresses(spark):
+    from reviewlens.operators import catalog
+    frontier = catalog.page_frontier(spark.createDataFrame([(" 01",), ("",)], "asin string"), pages=2)
+    url = {(r.asin, r.page): r.url for r in frontier.collect()}
+    pages = spark.createDataFrame(
+        [(url[" 01", 1], 200, "<p>"), (url[" 01", 1], 200, "<p>"), (url[" 01", 2], 503, "<p>"),
+         (url["", 1], 200, None), (url["", 2], None, "<p>")], "url string, status int, html string")
+    got = {(r.asin, r.page) for r in catalog.pages_to_fetch(frontier, pages).collect()}
+    assert got == {(" 01", 2), ("", 1), ("", 2)}
