@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reviewlens.session import keep
 
 DOMAINS = ("clean", "junk", "toxic")
-#: The classifier learns from at most so many labelled documents and keeps so many telling words.
+#: The classifier learns from at most so many labelled documents and keeps so many telling words of each domain.
 MOST_LABELLED, TELLING_WORDS = 20_000, 100
 LEAST_SEEN, TIMES_AS_FREQUENT = 5, 3
 ROUNDS, CLOSE_ENOUGH = 40, 0.001
@@ -50,6 +50,9 @@ def _with_features(docs: DataFrame) -> DataFrame:
 def domain_probabilities(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``row``, ``doc_id``, ``n_tokens`` and a probability for each domain, by naive Bayes on telling words.
 
+    Each domain brings its own telling words, the ``TELLING_WORDS`` that set it
+    apart most, so a domain with many of them leaves the others theirs.  Weaker
+    words are left out: by their number they would outvote the strong ones.
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0 or 1): toxic
     documents are one domain, the rest are clean or junk by quality.
     """
@@ -69,10 +72,12 @@ def domain_probabilities(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # A telling word is several times as frequent in one domain as in the others.
     own = lambda d: (F.col(d) + 0.5) / (totals[d] + 1)
     others = lambda d: (sum(F.col(o) for o in DOMAINS if o != d) + 0.5) / (everything - totals[d] + 1)
-    telling = F.greatest(*[F.when((F.col(d) >= LEAST_SEEN) & (own(d) >= TIMES_AS_FREQUENT * others(d)),
-                                  own(d) * F.log(own(d) / others(d))).otherwise(0.0) for d in DOMAINS])
-    words = (seen.withColumn("telling", telling).where("telling > 0")
-             .orderBy(F.desc("telling"), "word").limit(TELLING_WORDS).collect())
+    telling = lambda d: F.when((F.col(d) >= LEAST_SEEN) & (own(d) >= TIMES_AS_FREQUENT * others(d)),
+                               own(d) * F.log(own(d) / others(d))).otherwise(0.0)
+    strongest = lambda d: (seen.withColumn("telling", telling(d)).where("telling > 0")
+                           .orderBy(F.desc("telling"), "word").limit(TELLING_WORDS).collect())
+    # At three times the frequency elsewhere a word could tell of two domains; it counts once.
+    words = list({w.word: w for d in DOMAINS for w in strongest(d)}.values())
 
     share = lambda row, d: (row[d] + 0.5) / (totals[d] + 1)
     constant = {d: math.log((totals[d] + 1) / (everything + len(DOMAINS))) + sum(

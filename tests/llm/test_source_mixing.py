@@ -1,5 +1,7 @@
 """Held-out accuracy of the domain classifier, and token totals against their targets."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from reviewlens.llm.source_mixing import domain_probabilities, mixing_rates
@@ -20,6 +22,17 @@ def test_held_out_accuracy_and_targets(spark, sf_small):
     assert rated.where("rate < 0 or rate is null").isEmpty()
 
 
+def test_few_held_out_junk_and_toxic_documents_pass_for_clean(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    truth = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").otherwise("clean")
+    guessed = (domain_probabilities(docs, labels.where(~held_out)).select("doc_id", F.col("clean").alias("p"))
+               .join(labels.where(held_out).select("doc_id", truth.alias("truth")), "doc_id"))
+    passed = {r.truth: r.share for r in guessed.groupBy("truth").agg(F.avg((F.col("p") > 0.5).cast("int")).alias("share")).collect()}
+    assert passed["clean"] > 0.98 and passed["junk"] < 0.1 and passed["toxic"] < 0.1, passed
+
+
 def test_odd_rows_and_missing_labels(frame):
     docs = frame([(1, None, 5), (1, "", 5), (None, "a b", 5)], "doc_id long, text string, row int")
     labels = frame([(None, 1, 0), (7, None, None)], "doc_id long, quality int, toxic int")
