@@ -17,35 +17,53 @@ from reviewlens.llm.line_quality import judge_quality
 from reviewlens.llm.minmax_dedup import near_duplicate_groups
 from reviewlens.llm.private_data import find_private_data, masked
 from reviewlens.llm.source_mixing import mixing_rates
-from reviewlens.session import fresh_work_path
+from reviewlens.session import fresh_work_path, keep
+
+
+#: Names a row from stage to stage; document ids may be missing or repeated.
+ROW = "pipeline_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written once so that it is the same in every read."""
+    return docs if ROW in docs.columns else keep(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def passing_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    kept = judge_quality(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    docs = _numbered(docs)
+    kept = judge_quality(docs.withColumn("doc_id", F.col(ROW))).where("kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    docs = _numbered(docs)
+    kept = near_duplicate_groups(docs, doc_id=ROW).where("kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def with_masked_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a placeholder for each piece of personal data; n_chars follows the new text."""
-    found = find_private_data(docs).where(F.size("found") > 0).select("doc_id", "found")
+    docs = _numbered(docs)
+    found = (find_private_data(docs.withColumn("doc_id", F.col(ROW))).where(F.size("found") > 0)
+             .select(F.col("doc_id").alias(ROW), "found"))
     text = F.when(F.col("found").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("found")))
-    return (docs.join(found, "doc_id", "left").withColumn("text", text)
+    return (docs.join(found, ROW, "left").withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Clean documents once or more often, to make up for the junk and toxic ones that go."""
+    """Clean documents once or more often, to make up for the junk and toxic ones that go.
+
+    The copies of a row would share its number, so the number ends here.
+    """
+    docs = _numbered(docs)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    copies = mixing_rates(docs, labels, {"clean": 1.0}).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+    copies = (mixing_rates(docs, labels, {"clean": 1.0}, row=ROW).where("copies > 0")
+              .select(F.col("row").alias(ROW), "copies"))
+    return (docs.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(*docs.columns).drop(ROW))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

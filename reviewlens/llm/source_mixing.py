@@ -47,7 +47,7 @@ def _with_features(docs: DataFrame) -> DataFrame:
             .drop("text", "words", "distinct"))
 
 
-def domain_probabilities(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def domain_probabilities(docs: DataFrame, labels: DataFrame, row: str | None = None) -> DataFrame:
     """``row``, ``doc_id``, ``n_tokens`` and a probability for each domain, by naive Bayes on telling words.
 
     Each domain brings its own telling words, the ``TELLING_WORDS`` that set it
@@ -60,7 +60,7 @@ def domain_probabilities(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sample = (labels.select(F.col("doc_id").alias("labelled"), domain.alias("domain"))
               .where("domain is not null and labelled is not null")
               .orderBy(F.xxhash64("labelled"), "labelled", "domain").limit(MOST_LABELLED))
-    docs = docs.select("doc_id", "text")
+    docs = docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"), "doc_id", "text")
     told = _with_features(docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("domain", "text")).select(
         # No row lacks features; plain explode would also test them on all documents, before the join.
         "domain", F.explode_outer("features").alias("word"))
@@ -88,7 +88,7 @@ def domain_probabilities(docs: DataFrame, labels: DataFrame) -> DataFrame:
     add = lambda acc, w: F.zip_with(acc, F.element_at(weights, w), lambda a, b: a + b)
     start = F.array(*[F.lit(constant[d]) for d in DOMAINS])
     scores = F.aggregate(found, start, add) if words else start
-    rows = _with_features(docs.withColumn("row", F.monotonically_increasing_id())).select(
+    rows = _with_features(docs).select(
         "row", "doc_id", "n_tokens", scores.alias("scores"))
     odds = F.transform("scores", lambda s: F.exp(s - F.array_max("scores")))
     rows = rows.withColumn("odds", odds).withColumn("sum", F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
@@ -124,17 +124,18 @@ def fit_rates(documents: DataFrame, weights: dict[str, float]) -> Column:
     return rate
 
 
-def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float]) -> DataFrame:
+def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float], row: str | None = None) -> DataFrame:
     """How often to sample each document so that domain token totals match ``weights``.
 
-    Returns ``row`` (a number for each input row), ``doc_id``, ``n_tokens``,
+    Returns ``row`` (the column of unique numbers that ``row`` names, or else a
+    new number for each input row), ``doc_id``, ``n_tokens``,
     the probabilities ``clean``, ``junk`` and ``toxic``, ``rate`` and
     ``copies`` (the rate rounded up or down by a hash of the id, so that it
     holds on average).  A null or empty text has no tokens and is classified
     by its missing words.  Rows with null or repeated ids are rated one by
     one; without labels all domains are equally likely.  Other columns take no part.
     """
-    documents = keep(domain_probabilities(docs, labels), "domains")
+    documents = keep(domain_probabilities(docs, labels, row), "domains")
     profiles = keep(documents.groupBy(*DOMAINS).agg(F.sum("n_tokens").alias("n_tokens")), "profiles")
     lot = F.pmod(F.xxhash64("doc_id", "row"), F.lit(1_000_000)) / 1_000_000
     return (documents.withColumn("rate", fit_rates(profiles, weights))
