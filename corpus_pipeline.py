@@ -30,10 +30,12 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def passing_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep, without their boilerplate lines; n_chars follows the new text."""
     docs = _numbered(docs)
-    kept = judge_quality(docs.withColumn("doc_id", F.col(ROW))).where("kept").select(F.col("doc_id").alias(ROW))
-    return docs.join(kept, ROW, "left_semi").select(*docs.columns)
+    kept = (judge_quality(docs.withColumn("doc_id", F.col(ROW)), row=ROW).where("kept")
+            .select(F.col("doc_id").alias(ROW), "text"))
+    return (docs.drop("text").join(kept, ROW).withColumn("n_chars", F.length("text").cast("bigint"))
+            .select(*docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Menus, notices and licence lines recur over the pages of a host.  Normalised
 lines are hashed and the documents that carry them are counted per host.  A
 line above the limit is boilerplate if most words of its documents are their
 own; where whole documents consist of such lines they are copies of each
-other, which is for deduplication to settle.  Boilerplate is discounted, and a
+other, which is for deduplication to settle.  Boilerplate is taken out, and a
 document with too few words left is rejected.
 """
 
@@ -84,24 +84,47 @@ def _measure_batches(batches):
                 "line_words": pa.array([x for f in found for x in f[2]], pa.list_(pa.int64()))})
 
 
-def judge_quality(docs: DataFrame, host: str = "source", most_documents: int = MAX_DOCUMENTS_PER_HOST) -> DataFrame:
-    """Counts and a verdict for each row of ``docs`` (``doc_id``, ``text`` and a host column).
+def _without_boilerplate(batches):
+    """Takes the lines whose fingerprints are in ``boilerplate`` out of ``text``."""
+    for batch in batches:
+        _, offsets = text_buffer(batch["text"])
+        for first, last in text_slices(offsets):
+            part = batch.slice(first, last - first)
+            texts, gone = part["text"].to_pylist(), part["boilerplate"].to_pylist()
+            split = {i: texts[i].split("\n") for i, lines in enumerate(gone) if lines}
+            data, at = text_buffer(pa.array([line for lines in split.values() for line in lines], pa.string()))
+            words = Words(lower_ascii(data), at)
+            prints = iter(Fingerprints(words.hashes).ranges(words.first[:-1], words.first[1:]).view(np.int64).tolist())
+            for i, lines in split.items():
+                drop = set(gone[i])
+                texts[i] = "\n".join([line for line in lines if next(prints) not in drop])
+            names = [n for n in part.schema.names if n not in ("text", "boilerplate")]
+            yield pa.RecordBatch.from_arrays([*(part[n] for n in names), pa.array(texts, pa.string())], names=[*names, "text"])
+
+
+def judge_quality(docs: DataFrame, host: str = "source", most_documents: int = MAX_DOCUMENTS_PER_HOST,
+                  row: str | None = None) -> DataFrame:
+    """Counts, a verdict and the text without boilerplate for each row of ``docs`` (``doc_id``, ``text`` and a host column).
 
     ``base_failed``: fewer than 10 words, or over 20 percent of the words in
     five-word windows that the text repeats.  ``kept`` is false for those and
     for documents with fewer than 10 words outside boilerplate lines.  Lines
     are compared word by word, with A to Z in lower case.  ``boilerplate_words``
-    counts the discounted words.  A null or empty text has no words and fails;
-    a null host is a host of its own; rows with repeated or null ids are judged
-    one by one.  Other columns take no part.
+    counts the words taken out of ``text``; the other counts are those of the
+    whole text.  A null or empty text has no words and fails; a null host is a
+    host of its own; rows with repeated or null ids are judged one by one.
+    Other columns take no part.
+
+    ``docs`` is read twice.  Unless it gives its rows in the same order each
+    time, as files do, ``row`` must name a column of unique whole numbers.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("doc_id"),
+    rows = docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"), F.col("doc_id").alias("doc_id"),
                        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col("text").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
+    counts = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
     measured = keep(rows.mapInArrow(
-        _measure_batches, f"row bigint, doc_id {id_type}, host string, n_words bigint, word_chars bigint, "
-        "n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, lines array<bigint>, line_words array<bigint>"),
-        "lines")
+        _measure_batches, f"row bigint, doc_id {id_type}, host string, {counts}, "
+        "lines array<bigint>, line_words array<bigint>"), "lines")
     lines = (measured.select("row", "host", "n_words", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
              .select("row", "host", "n_words", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
              .withColumn("key", F.xxhash64("host", "line")))
@@ -112,12 +135,15 @@ def judge_quality(docs: DataFrame, host: str = "source", most_documents: int = M
     shared = frequent.groupBy("row").agg((F.sum("words") / F.first("n_words")).alias("share"))
     boilerplate = (frequent.join(shared, "row").groupBy("key").agg(F.avg("share").alias("share"), F.first("line").alias("line"))
                    .where("share < 0.5").drop("share"))
-    removed = frequent.join(boilerplate, ["key", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
+    removed = frequent.join(boilerplate, ["key", "line"]).groupBy("row").agg(
+        F.sum("words").alias("boilerplate_words"), F.collect_list("line").alias("boilerplate"))
     left = F.col("n_words") - F.col("boilerplate_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (measured.drop("host", "lines", "line_words").join(removed, "row", "left").drop("row")
-            .fillna(0, "boilerplate_words").withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (left >= MIN_WORDS)))
+    judged = (measured.drop("doc_id", "host", "lines", "line_words").join(removed, "row", "left")
+              .fillna(0, "boilerplate_words").withColumn("base_failed", failed)
+              .withColumn("kept", ~F.col("base_failed") & (left >= MIN_WORDS)))
+    return rows.select("row", "doc_id", "text").join(judged, "row").drop("row").mapInArrow(
+        _without_boilerplate, f"doc_id {id_type}, {counts}, boilerplate_words bigint, base_failed boolean, kept boolean, text string")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

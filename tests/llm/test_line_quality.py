@@ -42,3 +42,11 @@ def test_rejects_pages_of_boilerplate_and_keeps_copies(frame):
     rejected = {r.doc_id for r in judge_quality(docs, most_documents=10).where("not kept").collect()}
     assert rejected == {100}
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_boilerplate_leaves_the_text(frame):
+    menu = "Home  Products Prices News Contact"
+    own = lambda i: " ".join(f"w{i}x{j}" for j in range(12))
+    rows = [(i, f"{menu}\n\n{own(i)}\n{menu.upper()}\nlast {i}", "a") for i in range(30)] + [(99, f"{menu}\n{own(99)}", "b"), (100, None, "a")]
+    texts = {r.doc_id: r.text for r in judge_quality(frame(rows, "doc_id long, text string, source string"), most_documents=10).collect()}
+    assert texts == {i: f"\n{own(i)}\nlast {i}" for i in range(30)} | {99: rows[30][1], 100: None}
