@@ -2,10 +2,10 @@
 
 Menus, notices and licence lines recur over the pages of a host.  Normalised
 lines are hashed and the documents that carry them are counted per host.  A
-line above the limit is boilerplate if most words of its documents are their
-own; where whole documents consist of such lines they are copies of each
-other, which is for deduplication to settle.  Boilerplate is taken out, and a
-document with too few words left is rejected.
+line above the limit is boilerplate: it is taken out of the text, and a
+document with too few words left is rejected.  Copies of one document count
+once, as they are for deduplication to settle.  Copies are documents whose
+other lines, without those above the limit, are the same or nearly so.
 """
 
 from __future__ import annotations
@@ -33,8 +33,12 @@ def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(flags))[offsets])
 
 
-def _measure(data: np.ndarray, offsets: np.ndarray) -> tuple[dict, list, list]:
-    """Counts for each text, and its distinct normalised lines with their words."""
+def _measure(data: np.ndarray, offsets: np.ndarray) -> tuple[dict, list, list, list]:
+    """Counts for each text, and its distinct normalised lines with their words and sketches.
+
+    A line's sketch is the smallest fingerprint of its five-word windows, or
+    that of a shorter line as a whole; nearly equal lines mostly share it.
+    """
     words, n = Words(data, offsets), len(offsets) - 1
     salt = mix(np.arange(1, n + 1, dtype=np.uint64))  # keeps equal content of two texts apart
     at, prints = words.windows(REPEAT_WINDOW)
@@ -54,7 +58,15 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> tuple[dict, list, list]:
     _, index = np.unique(raw, return_index=True)
     copies = np.ones(len(raw), dtype=np.int64)
     copies[index] = 0
-    plain = Fingerprints(Words(lower_ascii(data), offsets).hashes).ranges(first, last)
+    lower = Fingerprints(Words(lower_ascii(data), offsets).hashes)
+    plain = lower.ranges(first, last)
+    sketch = plain.copy()
+    long = np.flatnonzero(last - first >= REPEAT_WINDOW)
+    if len(long):
+        # Every second range, from a line's first window to its last, counts.
+        edges = np.stack([first[long], last[long] - REPEAT_WINDOW + 1], axis=1).ravel()
+        windows = np.append(lower.windows(REPEAT_WINDOW), np.uint64(0))
+        sketch[long] = np.minimum.reduceat(windows, edges)[::2]
     _, index, which = np.unique(plain ^ salt[owner], return_index=True, return_inverse=True)
     weight = np.bincount(which, weights=last - first, minlength=len(index)).astype(np.int64)
     order = np.argsort(owner[index], kind="stable")
@@ -67,7 +79,8 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> tuple[dict, list, list]:
         "n_dup_lines": np.bincount(owner, weights=copies, minlength=n).astype(np.int64),
         "n_repeat_words": _per_text(repeated, words.first),
     }
-    return counts, np.split(plain[index].view(np.int64), edges), np.split(weight, edges)
+    return (counts, np.split(plain[index].view(np.int64), edges), np.split(weight, edges),
+            np.split(sketch[index].view(np.int64), edges))
 
 
 def _measure_batches(batches):
@@ -81,7 +94,8 @@ def _measure_batches(batches):
                 "row": batch["row"], "doc_id": batch["doc_id"], "host": batch["host"],
                 **{name: pa.array(v, pa.int64()) for name, v in columns.items()},
                 "lines": pa.array([x for f in found for x in f[1]], pa.list_(pa.int64())),
-                "line_words": pa.array([x for f in found for x in f[2]], pa.list_(pa.int64()))})
+                "line_words": pa.array([x for f in found for x in f[2]], pa.list_(pa.int64())),
+                "sketches": pa.array([x for f in found for x in f[3]], pa.list_(pa.int64()))})
 
 
 def _without_boilerplate(batches):
@@ -124,22 +138,25 @@ def judge_quality(docs: DataFrame, host: str = "source", most_documents: int = M
     counts = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
     measured = keep(rows.mapInArrow(
         _measure_batches, f"row bigint, doc_id {id_type}, host string, {counts}, "
-        "lines array<bigint>, line_words array<bigint>"), "lines")
-    lines = (measured.select("row", "host", "n_words", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-             .select("row", "host", "n_words", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
+        "lines array<bigint>, line_words array<bigint>, sketches array<bigint>"), "lines")
+    lines = (measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
+             .select("row", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
              .withColumn("key", F.xxhash64("host", "line")))
     counted = (lines.groupBy("key").agg(F.count("*").alias("documents"), F.first("line").alias("line"))
                .where(F.col("documents") > most_documents))
     # Joined on the line as well, so that the rows of a hot line can be split over tasks.
-    frequent = keep(lines.join(counted, ["key", "line"]).select("row", "key", "line", "words", "n_words"), "frequent")
-    shared = frequent.groupBy("row").agg((F.sum("words") / F.first("n_words")).alias("share"))
-    boilerplate = (frequent.join(shared, "row").groupBy("key").agg(F.avg("share").alias("share"), F.first("line").alias("line"))
-                   .where("share < 0.5").drop("share"))
+    frequent = keep(lines.join(counted, ["key", "line"]).select("row", "key", "line", "words"), "frequent")
+    shared = frequent.groupBy("row").agg(F.collect_list("line").alias("shared"))
+    own = F.filter(F.arrays_zip("lines", "sketches"), lambda x: ~F.array_contains("shared", x["lines"]))
+    rest = measured.join(shared, "row").select("row", F.array_min(F.transform(own, lambda x: x["sketches"])).alias("rest"))
+    # A document without other lines is a copy of all that have none either.
+    boilerplate = (frequent.join(rest, "row").select("key", "line", F.coalesce("rest", F.lit(0)).alias("rest")).distinct()
+                   .groupBy("key", "line").count().where(F.col("count") > most_documents).drop("count"))
     removed = frequent.join(boilerplate, ["key", "line"]).groupBy("row").agg(
         F.sum("words").alias("boilerplate_words"), F.collect_list("line").alias("boilerplate"))
     left = F.col("n_words") - F.col("boilerplate_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    judged = (measured.drop("doc_id", "host", "lines", "line_words").join(removed, "row", "left")
+    judged = (measured.drop("doc_id", "host", "lines", "line_words", "sketches").join(removed, "row", "left")
               .fillna(0, "boilerplate_words").withColumn("base_failed", failed)
               .withColumn("kept", ~F.col("base_failed") & (left >= MIN_WORDS)))
     return rows.select("row", "doc_id", "text").join(judged, "row").drop("row").mapInArrow(

@@ -50,3 +50,16 @@ def test_boilerplate_leaves_the_text(frame):
     rows = [(i, f"{menu}\n\n{own(i)}\n{menu.upper()}\nlast {i}", "a") for i in range(30)] + [(99, f"{menu}\n{own(99)}", "b"), (100, None, "a")]
     texts = {r.doc_id: r.text for r in judge_quality(frame(rows, "doc_id long, text string, source string"), most_documents=10).collect()}
     assert texts == {i: f"\n{own(i)}\nlast {i}" for i in range(30)} | {99: rows[30][1], 100: None}
+
+
+def test_menu_pages_are_rejected_and_copies_are_spared(frame):
+    menu = ["home products prices news contact us", "imprint privacy terms help jobs press"]
+    own = lambda name, n: [f"{name}x{j}" for j in range(n)]
+    rows = [(i, "\n".join([*menu, " ".join(own(f"p{i}", 5))]), "a") for i in range(60)]
+    article, end = own("article", 60), " ".join(own("end", 60))
+    rows += [(100 + i, " ".join(article) + "\n" + end, "a") for i in range(20)]
+    # Copies with one word changed in the first line still are copies.
+    rows += [(200 + i, " ".join([*article[:i], "changed", *article[i + 1:]]) + "\n" + end, "a") for i in range(20)]
+    judged = judge_quality(frame(rows, "doc_id long, text string, source string"), most_documents=15).collect()
+    assert {r.doc_id for r in judged if not r.kept} == set(range(60))
+    assert {r.boilerplate_words for r in judged if r.doc_id >= 100} == {0}
