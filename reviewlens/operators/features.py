@@ -110,12 +110,17 @@ def class_feature_stats(docs: DataFrame, input_col: str = "filtered", label_col:
     at most ``labels * (num_features + 1)`` keys per task.
     """
     counted = hashed_counts(docs.select(label_col, input_col), input_col, "_tf", num_features)
-    vectors = counted.select(F.col(label_col).alias("label"), F.unwrap_udt("_tf").alias("_v"))
+    return class_vector_stats(counted.withColumnRenamed(label_col, "label"), "_tf")
+
+
+def class_vector_stats(counted: DataFrame, vector_col: str = "tf", by: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`class_feature_stats` from sparse counts, with further grouping columns ``by``."""
+    vectors = counted.select(*by, "label", F.unwrap_udt(vector_col).alias("_v"))
     entries = F.concat(
         F.arrays_zip(F.col("_v.indices").alias("i"), F.col("_v.values").alias("x")),
         F.array(F.struct(F.lit(DOC_MARKER).alias("i"), F.lit(0.0).alias("x"))))
-    return (vectors.select("label", F.explode(entries).alias("e"))
-            .groupBy("label", F.col("e.i").cast("int").alias("feature"))
+    return (vectors.select(*by, "label", F.explode(entries).alias("e"))
+            .groupBy(*by, "label", F.col("e.i").cast("int").alias("feature"))
             .agg(F.sum("e.x").alias("tf_sum"), F.count(F.lit(1)).cast("bigint").alias("doc_freq")))
 
 

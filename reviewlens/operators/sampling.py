@@ -162,6 +162,12 @@ def with_split(df: DataFrame, train_fraction: float = 0.9, seed: int = SEED,
     return df.withColumn("split", side)
 
 
+def with_fold(df: DataFrame, folds: int, seed: int = SEED, id_col: str = "review_id") -> DataFrame:
+    """Adds ``fold``, 0 to ``folds`` - 1 with equal chances, decided by the row's own hash alone."""
+    key = F.md5(F.concat(F.lit(f"fold:{seed}:"), F.col(id_col).cast("string")))
+    return df.withColumn("fold", F.pmod(F.conv(F.substring(key, 1, 15), 16, 10).cast("bigint"), F.lit(folds)).cast("int"))
+
+
 def train_test_split(df: DataFrame, train_fraction: float = 0.9,
                      seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """(train, test): disjoint, together the whole input."""

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import category_from_source_file, helpful_label, vote_count
 from reviewlens.operators import features, labels, metrics, model, naive_bayes, sampling
-from reviewlens.session import WORK_LOCK, dataset_key, work_path
+from reviewlens.operators.class_counts import save_counts
+from reviewlens.session import WORK_LOCK, dataset_key, keep, work_path
 from reviewlens.sources import read_review_corpus
 
 # SQL (DuckDB) stating what the training-set jobs return, over a view ``review_corpus``;
@@ -219,13 +220,17 @@ def model_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     and read back, and the IDF, class totals and weights are derived from
     that small table without touching the text again.
     """
-    path = work_path(spark, "class-feature-stats", dataset_key(tables_dir))
-    (features.class_feature_stats(_labelled_tokens(spark, tables_dir))
-     .write.mode("overwrite").parquet(path))
-    stats = spark.read.parquet(path)
+    stats = keep(features.class_feature_stats(_labelled_tokens(spark, tables_dir)), "class-feature-stats")
     return naive_bayes.naive_bayes_from_stats(stats, features.idf_from_stats(stats))
 
 
+def save_fitted(fitted: PipelineModel, path: str) -> None:
+    """Saves a model and forgets the one loaded from the same path before."""
+    model.save_model(fitted, path)
+    for key in [k for k in _LOADED_MODELS if k[1] == path]:
+        _LOADED_MODELS.pop(key)
+
+
 def train_model(reviews: DataFrame, path: str, estimator=None,
                 threshold: int = labels.HELPFUL_THRESHOLD, fraction: float = 0.5,
                 train_fraction: float = 0.9, seed: int = sampling.SEED) -> dict:
@@ -234,25 +239,22 @@ def train_model(reviews: DataFrame, path: str, estimator=None,
     Raises :class:`~reviewlens.operators.model.MissingClassError` when the
     train rows lack a class.
     """
-    labelled = labels.label_reviews(reviews, threshold)
-    rebalanced, counts = sampling.rebalance_counted(labelled, fraction, seed)
-    n_pos, n_neg = counts.get(1, 0), counts.get(0, 0)
-    marked = sampling.with_split(rebalanced, train_fraction, seed)
-    # Tokenize and hash the text once; only the sparse counts are cached for
-    # the split counts, both fits and the held-out scoring.
+    # The text is read, tokenized and hashed once; sampling, both fits and the
+    # held-out scoring use the cached sparse counts.
     featurize = model.featurizer()
-    hashed = (featurize.transform(marked.select(
-        "review", F.col("label").cast("double").alias("label"), "split"))
-        .select("tf", "label", "split").persist(StorageLevel.MEMORY_AND_DISK))
+    cached = (featurize.transform(labels.label_reviews(reviews, threshold)).select("review_id", "label", "tf")
+              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
+        rebalanced, counts = sampling.rebalance_counted(cached, fraction, seed)
+        n_pos, n_neg = counts.get(1, 0), counts.get(0, 0)
+        hashed = sampling.with_split(rebalanced, train_fraction, seed).withColumn("label", F.col("label").cast("double"))
         sides = {(r["split"], int(r["label"])): r["n"] for r in
                  hashed.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
         model.check_classes({c: sides.get(("train", c), 0) for c in (0, 1)})
-        fitted = model.fit_on_counts(hashed.where(F.col("split") == "train"), featurize,
-                                     estimator=estimator)
-        model.save_model(fitted, path)
-        for key in [k for k in _LOADED_MODELS if k[1] == path]:
-            _LOADED_MODELS.pop(key)
+        train = hashed.where(F.col("split") == "train")
+        fitted = model.fit_on_counts(train, featurize, estimator=estimator)
+        save_counts(train, path)
+        save_fitted(fitted, path)
         saved = model.load_model(path)
         # The saved model's fitted stages (IDF, classifier) over the cached
         # counts of the test rows; its first three stages are stateless.
@@ -260,7 +262,7 @@ def train_model(reviews: DataFrame, path: str, estimator=None,
         m = metrics.model_metrics(scorer.transform(hashed.where(F.col("split") == "test"))
                                   ).collect()[0]
     finally:
-        hashed.unpersist()
+        cached.unpersist()
     n_train = sum(v for (side, _), v in sides.items() if side == "train")
     n_test = sum(v for (side, _), v in sides.items() if side == "test")
     return {"n_labelled": n_pos + n_neg, "n_positive": n_pos, "n_negative": n_neg,
