@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import category_from_source_file, helpful_label, vote_count
 from reviewlens.operators import features, labels, metrics, model, naive_bayes, sampling
-from reviewlens.operators.class_counts import save_counts
+from reviewlens.operators.class_counts import load_counts, save_counts
 from reviewlens.session import WORK_LOCK, dataset_key, keep, work_path
 from reviewlens.sources import read_review_corpus
 
@@ -252,8 +252,9 @@ def train_model(reviews: DataFrame, path: str, estimator=None,
                  hashed.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
         model.check_classes({c: sides.get(("train", c), 0) for c in (0, 1)})
         train = hashed.where(F.col("split") == "train")
-        fitted = model.fit_on_counts(train, featurize, estimator=estimator)
         save_counts(train, path)
+        fitted = (model.fit_on_counts(train, featurize, estimator=estimator) if estimator is not None
+                  else load_counts(train.sparkSession, path).fit(train.sparkSession))
         save_fitted(fitted, path)
         saved = model.load_model(path)
         # The saved model's fitted stages (IDF, classifier) over the cached
