@@ -1,7 +1,5 @@
 """Structured Streaming jobs over the review message topic and fetched pages.
 
-Every job is checkpointed.  Outputs written from ``foreachBatch`` go to a
-``batch_id=<n>`` partition that a re-run of the same micro-batch overwrites,
-so a restart neither repeats nor loses rows; plain appends use Spark's
-exactly-once file sink.
+Every job is checkpointed.  Outputs are stores that only grow: each micro-batch
+adds its rows once, whatever restarts, retries or new checkpoints happen.
 """

@@ -1,8 +1,7 @@
 """Continuous page collection: fetched pages -> accepted review messages.
 
 Each micro-batch parses its pages once and writes accepted reviews (with
-their JSON message), rejects and review-less pages to its own
-``batch_id=<n>`` partition.  A page never spans micro-batches and the
+their JSON message), rejects and review-less pages to append-only stores.  A page never spans micro-batches and the
 take-while runs within a page, so batching cannot change the result.
 """
 
@@ -42,8 +41,6 @@ EMPTY_PAGE_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("status", T.IntegerType()),
 ])
-SCHEMAS = {"accepted": ACCEPTED_SCHEMA, "rejects": PAGE_REJECT_SCHEMA,
-           "empty_pages": EMPTY_PAGE_SCHEMA}
 
 
 @dataclass(frozen=True)
@@ -60,12 +57,12 @@ class CollectOutputs:
         return f"{self.root}/_checkpoint"
 
     def read_accepted(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.path("accepted"), ACCEPTED_SCHEMA).drop("batch_id")
+        return read_batches(spark, self.path("accepted"), ACCEPTED_SCHEMA, ("page_id", "pos")).drop("batch_id")
 
 
 def collect_batch(batch: DataFrame, batch_id: int, outputs: CollectOutputs,
                   publish_format: str | None = None, publish_options: dict | None = None) -> None:
-    """Collects one micro-batch of pages; re-running a batch rewrites its rows."""
+    """Collects one micro-batch of pages; a batch run again counts once."""
     parsed = pages.parse_pages(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         frames = pages.collect_parsed(parsed)
@@ -74,7 +71,6 @@ def collect_batch(batch: DataFrame, batch_id: int, outputs: CollectOutputs,
         if publish_format == "kafka":
             publish(frames["accepted"].select("value"), "kafka", publish_options)
         elif publish_format:
-            # File outputs stay idempotent: one partition per micro-batch.
             write_batch(frames["accepted"].select("value"),
                         outputs.path("messages"), batch_id)
     finally:
@@ -91,8 +87,8 @@ def start_collecting(page_stream: DataFrame, outputs: CollectOutputs,
     also write them, one ``value`` for each review, under ``messages``.
     """
     spark = page_stream.sparkSession
-    for name, schema in SCHEMAS.items():
-        ensure_table(spark, outputs.path(name), schema)
+    for name in ("accepted", "rejects", "empty_pages"):
+        ensure_table(spark, outputs.path(name))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         collect_batch(batch, batch_id, outputs, publish_format, publish_options)
