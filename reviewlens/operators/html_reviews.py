@@ -11,7 +11,7 @@ element whose id is ``cm_cr-review_list``:
 * ``reviewer_name``, ``date_text``, ``badge``, ``vote_text``: all text of the
   first ``a-profile-name``, ``review-date``, ``span[data-hook=avp-badge]``
   and ``cr-vote-text`` element;
-* ``rating_text``: the first non-blank text node under ``review-rating``;
+* ``rating_text``: the first text node under ``review-rating``;
 * ``title`` and ``body``: all text under ``review-title`` and
   ``review-text-content``, joined with nothing between pieces ("" if absent).
 
@@ -93,7 +93,7 @@ class _Review:
         for field in (*FIRST_TEXT_FIELDS, *JOINED_TEXT_FIELDS):
             if self.open[field]:
                 self.fields[field] += data
-        if self.open["rating_text"] and self.fields["rating_text"] is None and data.strip():
+        if self.open["rating_text"] and self.fields["rating_text"] is None:
             self.fields["rating_text"] = data
 
 

@@ -291,30 +291,46 @@ def _entry(report, key, w) -> Column:
                     w.cast("bigint").alias("w"))
 
 
+_COUNT_KEYS = ("gid", "reviewerID", "asin", "overall", "bucket")
+
+
+def profile_counts(reviews: DataFrame) -> DataFrame:
+    """Reviews per reviewer, per (product, reviewer), per (rating, vote bucket) and per rating.
+
+    All profile reports follow from these counts, and the counts of several
+    sets of reviews add up to those of all (:func:`added_counts`).
+    """
+    return (reviews.select("reviewerID", "asin", "overall", vote_bucket("vote").alias("bucket"))
+            .groupingSets([["reviewerID"], ["asin", "reviewerID"], ["overall", "bucket"], ["overall"]],
+                          "reviewerID", "asin", "overall", "bucket")
+            .agg(F.count(F.lit(1)).alias("k"), F.grouping_id().alias("gid")))
+
+
+def added_counts(counts: DataFrame) -> DataFrame:
+    """Sums the :func:`profile_counts` of several sets of reviews."""
+    return counts.groupBy(*_COUNT_KEYS).agg(F.sum("k").alias("k"))
+
+
 def profile_reports(reviews: DataFrame, ratings=STAR_RATINGS) -> DataFrame:
-    """The eleven profile reports as (report, key, n) rows, from one scan.
+    """The eleven profile reports as (report, key, n) rows, from one scan."""
+    return reports_of_counts(profile_counts(reviews), ratings)
+
 
-    The plan is one chain with no branches, so the corpus is read once:
+def reports_of_counts(counts: DataFrame, ratings=STAR_RATINGS) -> DataFrame:
+    """The eleven profile reports from :func:`profile_counts`.
 
-    1. a grouping-sets aggregate gives rows per reviewer, per (product,
-       reviewer), per (rating, vote bucket) and per rating;
-    2. a second aggregate folds the (product, reviewer) rows into one row per
-       product (reviews received, distinct reviewers); other rows pass;
-    3. every row is exploded into the report entries it feeds and one final
-       aggregate sums them per (report, key).
+    The plan is one chain with no branches, so the reviews are read once: an
+    aggregate folds the (product, reviewer) rows into one row per product
+    (reviews received, distinct reviewers) while other rows pass; then every
+    row is exploded into the report entries it feeds and one final aggregate
+    sums them per (report, key).
 
     Hot products and reviewers are folded by the map-side partial aggregates
     before each shuffle.
     """
     ratings = [float(r) for r in ratings]
-    level1 = (reviews.select("reviewerID", "asin", "overall",
-                             vote_bucket("vote").alias("bucket"))
-              .groupingSets([["reviewerID"], ["asin", "reviewerID"], ["overall", "bucket"],
-                             ["overall"]],
-                            "reviewerID", "asin", "overall", "bucket")
-              .agg(F.count(F.lit(1)).alias("k"), F.grouping_id().alias("gid")))
     gid = F.col("gid")
-    level2 = (level1.groupBy(
+    level2 = (counts.groupBy(
         "gid",
         F.when(gid == _BY_PRODUCT_REVIEWER, F.lit(None)).otherwise(F.col("reviewerID")).alias("rid"),
         "asin", "overall", "bucket")
@@ -347,7 +363,7 @@ def profile_reports(reviews: DataFrame, ratings=STAR_RATINGS) -> DataFrame:
     exploded = level2.select(F.explode(entries).alias("e")).select("e.*")
 
     # Entries that every report shows even when no row feeds them.
-    spark = reviews.sparkSession
+    spark = counts.sparkSession
     always = [(BASIC_REPORT, key) for key in BASIC_KEYS] + [(VOTE_REPORT, NO_VOTE)] + [
         (f"{VOTE_RATING_PREFIX}{r}", NO_VOTE) for r in ratings]
     zeros = spark.range(1).select(F.explode(F.array(*[

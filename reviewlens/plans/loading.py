@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import category_from_source_file, review_day, vote_count
 from reviewlens.operators import catalog, profile
+from reviewlens.operators.inventory import field_inventory
+from reviewlens.operators.messages import distinct_messages
 from reviewlens.session import dataset_key, fresh_work_path
-from reviewlens.sources import read_review_corpus, read_seed_table
+from reviewlens.sources import read_line_table, read_messages, read_review_corpus, read_seed_table
 from reviewlens.sources.files import (
     is_json_object, parse_review_lines, read_review_lines, read_written_seeds, with_load_ids, write_product_seeds)
 from reviewlens.sources.reports import read_reports, write_reports
@@ -119,3 +121,35 @@ def profile_corpus_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_work_path(spark, "reports", dataset_key(tables_dir))
     write_reports(profile.profile_reports(read_review_corpus(spark, tables_dir)), path)
     return read_reports(spark, path).select("report", "key", F.col("n").cast("bigint"))
+
+
+def profile_delivery(reviews: DataFrame, store: str, delivery: str) -> DataFrame:
+    """Adds a delivery of reviews to a profiled collection and brings its reports up to date.
+
+    Beside the reports, ``store`` keeps the counts of each delivery: small rows
+    without text.  Only the new reviews are read, and the eleven files
+    ``<store>/reports/<report>.json`` are overwritten.  A delivery that comes
+    again under its name replaces itself.
+    """
+    spark = reviews.sparkSession
+    profile.profile_counts(reviews).write.mode("overwrite").parquet(f"{store}/counts/delivery={delivery}")
+    write_reports(profile.reports_of_counts(profile.added_counts(spark.read.parquet(f"{store}/counts"))), f"{store}/reports")
+    return read_reports(spark, f"{store}/reports").select("report", "key", F.col("n").cast("bigint"))
+
+
+def refresh_corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven reports of the corpus after a delivery of raw review lines.
+
+    Lines that are no JSON object count nowhere.
+    """
+    store = fresh_work_path(spark, "profile", dataset_key(tables_dir))
+    profile_delivery(read_review_corpus(spark, tables_dir), store, "corpus")
+    lines = read_line_table(spark, tables_dir).where(is_json_object("line"))
+    return profile_delivery(parse_review_lines(lines), store, "lines")
+
+
+def json_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key and value type in the raw review lines and the landed messages."""
+    landed = distinct_messages(read_messages(spark, tables_dir))
+    return field_inventory(read_line_table(spark, tables_dir).select(F.lit("lines").alias("source"), F.col("line").alias("value"))
+                           .unionByName(landed.select(F.lit("messages").alias("source"), "value")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import model, pages
+from reviewlens.operators import catalog, model, pages
 from reviewlens.plans.training import ensure_model
 from reviewlens.session import dataset_key, fresh_work_path
 from reviewlens.sources import read_pages
@@ -75,3 +75,8 @@ def score_page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     recent = recent_reviews(spark, tables_dir)
     return model.score(recent, fitted).select("page_id", "pos", "asin", "reviewerID",
                                               "prediction", "p_helpful")
+
+
+def plan_page_refetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of all fetched addresses where most new reviews are expected."""
+    return catalog.planned_refetches(read_pages(spark, tables_dir))

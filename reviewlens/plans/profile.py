@@ -81,3 +81,8 @@ def approx_corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_reviewers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact reviews and sketched distinct reviewers per product."""
     return approx.approx_reviewers_per_product(read_review_corpus(spark, tables_dir))
+
+
+def category_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated shared reviewers and products of every two categories."""
+    return approx.category_overlap(read_review_corpus(spark, tables_dir))

@@ -8,6 +8,7 @@ from reviewlens.sources.schemas import (
     SEED_TABLE_SCHEMA,
 )
 from reviewlens.sources.tables import (
+    read_line_table,
     read_messages,
     read_pages,
     read_review_corpus,
@@ -21,6 +22,7 @@ __all__ = [
     "REVIEW_CORPUS_SCHEMA",
     "REVIEW_JSON_SCHEMA",
     "SEED_TABLE_SCHEMA",
+    "read_line_table",
     "read_messages",
     "read_pages",
     "read_review_corpus",

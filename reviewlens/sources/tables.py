@@ -35,3 +35,8 @@ def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_seed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product seed lists, gathered into one table."""
     return spark.read.schema(SEED_TABLE_SCHEMA).parquet(table_path(tables_dir, "product_seeds"))
+
+
+def read_line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A delivery of raw JSON-lines files, one row per line, as (source_file, line)."""
+    return spark.read.parquet(table_path(tables_dir, "review_lines")).select("source_file", "line")

@@ -91,7 +91,7 @@ def reviews(markup):
         rating = first(rev, lambda n: "review-rating" in n.classes)
         rating_text = None
         if rating is not None:
-            rating_text = next((t for t in texts(rating) if t.strip()), None)
+            rating_text = next(iter(texts(rating)), None)
         badge = first(rev, lambda n: n.tag == "span" and n.attrs.get("data-hook") == "avp-badge")
 
         def joined(cls):
