@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes that a block holds on average.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def block_count(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> int:
-    """How many blocks hold ``docs``; at least two for each shuffle partition."""
+    """How many blocks hold ``docs``.  Only the texts' size counts: more blocks would ask more questions in all."""
     size = docs.select(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2 * partitions, math.ceil(size / block_bytes))
+    return max(1, math.ceil(size / block_bytes))
 
 
 def slice_bounds(sorted_keys: np.ndarray, slices: int) -> np.ndarray:

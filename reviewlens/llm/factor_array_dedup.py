@@ -248,7 +248,7 @@ def _remove(length: int, slices: int):
 def _deal_in_id_order(rows: DataFrame, n: int) -> DataFrame:
     """Adds ``block``: ranges of ids with about equal numbers of rows."""
     shares = [i / n for i in range(1, n)]
-    cuts = np.unique(rows.select(F.percentile_approx("rank_id", shares, 20 * n)).first()[0] or [])
+    cuts = np.unique((shares and rows.select(F.percentile_approx("rank_id", shares, 20 * n)).first()[0]) or [])
 
     @F.pandas_udf("int")
     def block(ids: pd.Series) -> pd.Series:

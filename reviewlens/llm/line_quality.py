@@ -117,7 +117,7 @@ def _without_boilerplate(batches):
 
 
 def judge_quality(docs: DataFrame, host: str = "source", most_documents: int = MAX_DOCUMENTS_PER_HOST,
-                  row: str | None = None) -> DataFrame:
+                  row: str | None = None, whole: bool = False) -> DataFrame:
     """Counts, a verdict and the text without boilerplate for each row of ``docs`` (``doc_id``, ``text`` and a host column).
 
     ``base_failed``: fewer than 10 words, or over 20 percent of the words in
@@ -127,16 +127,18 @@ def judge_quality(docs: DataFrame, host: str = "source", most_documents: int = M
     counts the words taken out of ``text``; the other counts are those of the
     whole text.  A null or empty text has no words and fails; a null host is a
     host of its own; rows with repeated or null ids are judged one by one.
-    Other columns take no part.
+    Other columns take no part; with ``whole`` they come back, together, in ``document``.
 
     ``docs`` is read twice.  Unless it gives its rows in the same order each
     time, as files do, ``row`` must name a column of unique whole numbers.
     """
     rows = docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"), F.col("doc_id").alias("doc_id"),
-                       F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col("text").alias("text"))
+                       F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col("text").alias("text"),
+                       *([F.struct(*[c for c in docs.columns if c != "text"]).alias("document")] if whole else []))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     counts = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
-    measured = keep(rows.mapInArrow(
+    document = rows.select("document") if whole else rows.select()
+    measured = keep(rows.drop("document").mapInArrow(
         _measure_batches, f"row bigint, doc_id {id_type}, host string, {counts}, "
         "lines array<bigint>, line_words array<bigint>, sketches array<bigint>"), "lines")
     lines = (measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
@@ -159,8 +161,10 @@ def judge_quality(docs: DataFrame, host: str = "source", most_documents: int = M
     judged = (measured.drop("doc_id", "host", "lines", "line_words", "sketches").join(removed, "row", "left")
               .fillna(0, "boilerplate_words").withColumn("base_failed", failed)
               .withColumn("kept", ~F.col("base_failed") & (left >= MIN_WORDS)))
-    return rows.select("row", "doc_id", "text").join(judged, "row").drop("row").mapInArrow(
-        _without_boilerplate, f"doc_id {id_type}, {counts}, boilerplate_words bigint, base_failed boolean, kept boolean, text string")
+    out = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in document.schema)
+    return rows.select("row", "doc_id", *document.columns, "text").join(judged, "row").drop("row").mapInArrow(
+        _without_boilerplate,
+        f"doc_id {id_type}, {out}{counts}, boilerplate_words bigint, base_failed boolean, kept boolean, text string")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ KINDS = ("email", "ip", "card", "phone")
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 
-def _spans(kind: str, text: Column, pattern: str) -> Column:
+def _spans(kind: str, text: Column, pattern: str, good=lambda hit: F.lit(True)) -> Column:
     """All matches of a pattern with their places, in code points.
 
     The text between matches and the matches themselves alternate, so their
@@ -37,10 +37,10 @@ def _spans(kind: str, text: Column, pattern: str) -> Column:
         F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPAN).alias("out")),
         lambda acc, x: F.struct(
             (start(acc, x) + F.length(x["hit"])).cast("bigint").alias("at"),
-            F.concat(acc["out"], F.array(F.struct(
+            F.when(good(x["hit"]), F.concat(acc["out"], F.array(F.struct(
                 F.lit(kind).alias("kind"), start(acc, x).cast("bigint").alias("start"),
-                (start(acc, x) + F.length(x["hit"])).cast("bigint").alias("end"), x["hit"].alias("value")))).cast(_SPAN)
-            .alias("out")))
+                (start(acc, x) + F.length(x["hit"])).cast("bigint").alias("end"), x["hit"].alias("value")))).cast(_SPAN))
+            .otherwise(acc["out"]).alias("out")))
     return walked["out"]
 
 
@@ -84,11 +84,11 @@ def _emails(text: Column) -> Column:
 def base_spans(text: Column) -> Column:
     """Spans (kind, start, end, value) that the fixed patterns find, by kind and start."""
     small = lambda ip: F.forall(F.split(ip, r"\."), lambda p: p.cast("double") <= 255)
-    count = lambda x: F.length(_digits(x["value"]))
-    ips = F.filter(_spans("ip", text, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"), lambda x: small(x["value"]))
-    cards = F.filter(_spans("card", _marked_numbers(text), "[0-9][0-9_]+"),
-                     lambda x: F.when(count(x).between(16, 19), _passes_luhn(x["value"])).otherwise(False))
-    phones = F.filter(_spans("phone", text, r"\+[0-9][\x20().0-9-]+[0-9]"), lambda x: count(x).between(8, 15))
+    count = lambda hit: F.length(_digits(hit))
+    ips = _spans("ip", text, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", small)
+    cards = _spans("card", _marked_numbers(text), "[0-9][0-9_]+",
+                   lambda hit: F.when(count(hit).between(16, 19), _passes_luhn(hit)).otherwise(False))
+    phones = _spans("phone", text, r"\+[0-9][\x20().0-9-]+[0-9]", lambda hit: count(hit).between(8, 15))
     digit = F.rlike(text, F.lit("[0-9]"))
     return F.concat(_emails(text), _only_if(digit, ips), _only_if(digit, cards),
                     _only_if(F.contains(text, F.lit("+")), phones))
@@ -117,25 +117,25 @@ def _sure_patterns(mentions: DataFrame) -> DataFrame:
     return patterns.where((F.col("sure") >= SURE) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern", F.col("kind").alias("learned"))
 
 
-def find_private_data(docs: DataFrame) -> DataFrame:
-    """Spans of personal data in each row of ``docs`` (``doc_id``, ``text``).
+def _free_numbers(text: Column, base: Column) -> Column:
+    """Runs of 7 to 19 digits that no base span touches."""
+    numbers = _only_if(F.rlike(text, F.lit("[0-9]{3}")), _spans(
+        "number", _marked_numbers(text), "[0-9][0-9_]+", lambda hit: F.length(_digits(hit)).between(7, 19)))
+    return F.filter(numbers, lambda n: ~F.exists(base, lambda b: (b["start"] < n["end"]) & (n["start"] < b["end"])))
 
-    Returns ``doc_id``, ``base`` (spans of the fixed patterns) and ``found``
-    (those and the ones that learned contexts add), each an array of kind,
-    start, end and value, in code points with the end left out, sorted by kind
-    (email, ip, card, phone) and start.  A null or empty text has none; rows
-    with null or repeated ids stand for themselves.  Other columns take no part.
-    """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    base = base_spans(F.col("text"))
-    numbers = _only_if(F.rlike("text", F.lit("[0-9]{3}")), F.filter(
-        _spans("number", _marked_numbers(F.col("text")), "[0-9][0-9_]+"),
-        lambda x: F.length(_digits(x["value"])).between(7, 19)))
-    free = F.filter("numbers", lambda n: ~F.exists("base", lambda b: (b["start"] < n["end"]) & (n["start"] < b["end"])))
+
+def with_learned(base: Column, added: Column) -> Column:
+    """Base spans and learned ones (null: none), by kind and start."""
+    every = F.concat(base, F.coalesce(added, F.array().cast(_SPAN)))
+    return F.concat(*[F.array_sort(_of_kind(every, kind)) for kind in KINDS])
+
+
+def _learn(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of (row, doc_id, text) rows by the fixed patterns, and (row, added) spans by learned contexts."""
     before = lambda x: F.lower(F.regexp_extract(F.substring(
         F.col("text"), F.greatest(x["start"].cast("int") - 39, F.lit(1)), F.least(x["start"].cast("int"), F.lit(40))),
         r"(\S+)\s*$", 1))
-    marked = rows.withColumn("base", base).withColumn("numbers", numbers).withColumn("free", free)
+    marked = rows.withColumn("base", base_spans(F.col("text"))).withColumn("free", _free_numbers(F.col("text"), F.col("base")))
     context = lambda x: F.struct(x["start"], x["end"], x["value"], before(x).alias("pattern"))
     marked = keep(marked.select("row", "doc_id", "base", F.transform("free", context).alias("free"),
                                 F.transform("base", lambda x: F.struct(x["kind"], context(x).alias("at"))).alias("seeds")),
@@ -146,9 +146,35 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     added = (free_rows.join(_sure_patterns(mentions), "pattern")
              .groupBy("row").agg(F.collect_list(F.struct(F.col("learned").alias("kind"), "start", "end", "value"))
                                  .alias("added")))
-    every = F.concat("base", F.coalesce("added", F.array().cast(_SPAN)))
-    ordered = F.concat(*[F.array_sort(_of_kind(every, kind)) for kind in KINDS])
-    return marked.join(added, "row", "left").select("doc_id", "base", ordered.alias("found"))
+    return marked, added
+
+
+def find_private_data(docs: DataFrame) -> DataFrame:
+    """Spans of personal data in each row of ``docs`` (``doc_id``, ``text``).
+
+    Returns ``doc_id``, ``base`` (spans of the fixed patterns) and ``found``
+    (those and the ones that learned contexts add), each an array of kind,
+    start, end and value, in code points with the end left out, sorted by kind
+    (email, ip, card, phone) and start.  A null or empty text has none; rows
+    with null or repeated ids stand for themselves.  Other columns take no part.
+    """
+    marked, added = _learn(docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    return marked.join(added, "row", "left").select("doc_id", "base", with_learned(F.col("base"), F.col("added")).alias("found"))
+
+
+def mask_private_data(docs: DataFrame, row: str) -> DataFrame:
+    """``docs`` with placeholders for what :func:`find_private_data` finds; ``row`` names a column of unique numbers.
+
+    Texts are searched once more instead of being joined with all spans.  Only
+    the learned spans are joined; they are few as a rule, and then no text is shuffled.
+    """
+    _, added = _learn(docs.select(F.col(row).alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col(row).alias("row"))
+    text = F.col("document.text")
+    spans = with_learned(base_spans(F.coalesce(text, F.lit(""))), F.col("added"))
+    return (rows.join(keep(added, "learned-spans"), "row", "left").select("document", spans.alias("spans"))
+            .select(*[masked(text, F.col("spans")).alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns]))
 
 
 def masked(text: Column, spans: Column) -> Column:

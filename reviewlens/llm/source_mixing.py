@@ -11,8 +11,11 @@ Everything is built from Spark SQL functions.
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +50,8 @@ def _with_features(docs: DataFrame) -> DataFrame:
             .drop("text", "words", "distinct"))
 
 
-def domain_probabilities(docs: DataFrame, labels: DataFrame, row: str | None = None) -> DataFrame:
-    """``row``, ``doc_id``, ``n_tokens`` and a probability for each domain, by naive Bayes on telling words.
+def domain_classifier(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Naive Bayes on telling words; adds ``n_tokens`` and a probability for each domain to rows, in place of ``text``.
 
     Each domain brings its own telling words, the ``TELLING_WORDS`` that set it
     apart most, so a domain with many of them leaves the others theirs.  Weaker
@@ -60,7 +63,6 @@ def domain_probabilities(docs: DataFrame, labels: DataFrame, row: str | None = N
     sample = (labels.select(F.col("doc_id").alias("labelled"), domain.alias("domain"))
               .where("domain is not null and labelled is not null")
               .orderBy(F.xxhash64("labelled"), "labelled", "domain").limit(MOST_LABELLED))
-    docs = docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"), "doc_id", "text")
     told = _with_features(docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("domain", "text")).select(
         # No row lacks features; plain explode would also test them on all documents, before the join.
         "domain", F.explode_outer("features").alias("word"))
@@ -88,12 +90,21 @@ def domain_probabilities(docs: DataFrame, labels: DataFrame, row: str | None = N
     add = lambda acc, w: F.zip_with(acc, F.element_at(weights, w), lambda a, b: a + b)
     start = F.array(*[F.lit(constant[d]) for d in DOMAINS])
     scores = F.aggregate(found, start, add) if words else start
-    rows = _with_features(docs).select(
-        "row", "doc_id", "n_tokens", scores.alias("scores"))
     odds = F.transform("scores", lambda s: F.exp(s - F.array_max("scores")))
-    rows = rows.withColumn("odds", odds).withColumn("sum", F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
-    return rows.select("row", "doc_id", "n_tokens", *[
-        F.round(F.col("odds")[i] / F.col("sum"), PROBABILITY_DIGITS).alias(d) for i, d in enumerate(DOMAINS)])
+
+    def classify(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c != "text"]
+        rows = _with_features(rows).select(*others, "n_tokens", scores.alias("scores")).withColumn("odds", odds)
+        rows = rows.withColumn("sum", F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
+        return rows.select(*others, "n_tokens", *[
+            F.round(F.col("odds")[i] / F.col("sum"), PROBABILITY_DIGITS).alias(d) for i, d in enumerate(DOMAINS)])
+    return classify
+
+
+def domain_probabilities(docs: DataFrame, labels: DataFrame, row: str | None = None) -> DataFrame:
+    """``row``, ``doc_id``, ``n_tokens`` and a probability for each domain."""
+    rows = docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"), "doc_id", "text")
+    return domain_classifier(rows, labels)(rows)
 
 
 def fit_rates(documents: DataFrame, weights: dict[str, float]) -> Column:
@@ -106,12 +117,13 @@ def fit_rates(documents: DataFrame, weights: dict[str, float]) -> Column:
     equal rates whatever their length.
     """
     tokens = lambda d, rate: F.sum(F.col("n_tokens") * F.col(d) * rate)
-    one = F.lit(1.0)
-    squares = documents.agg(*[F.sum(F.col("n_tokens") * F.col(d) * F.col(d)).alias(d) for d in DOMAINS],
-                            F.sum("n_tokens").alias("all")).first()
-    wanted = {d: weights.get(d, 0.0) * (squares["all"] or 0) / (sum(weights.values()) or 1) for d in DOMAINS}
-    close = CLOSE_ENOUGH * (squares["all"] or 0)
-    rate, before = one, None
+    shared = documents.agg(*[F.sum(F.col("n_tokens") * F.col(a) * F.col(b)) for a in DOMAINS for b in DOMAINS]).first()
+    shared = np.array([x or 0.0 for x in shared]).reshape(len(DOMAINS), -1)
+    everything = documents.agg(F.sum("n_tokens")).first()[0] or 0
+    wanted = {d: weights.get(d, 0.0) * everything / (sum(weights.values()) or 1) for d in DOMAINS}
+    scale = np.where(shared.diagonal() > 0, shared.diagonal(), np.inf)
+    close = CLOSE_ENOUGH * everything
+    rate, before = F.lit(1.0), None
     for _ in range(ROUNDS):
         now = documents.agg(*[tokens(d, rate).alias(d) for d in DOMAINS]).first()
         missing = {d: wanted[d] - (now[d] or 0) for d in DOMAINS}
@@ -119,8 +131,16 @@ def fit_rates(documents: DataFrame, weights: dict[str, float]) -> Column:
         if settled or max(map(abs, missing.values())) <= close:
             break
         before = missing
-        step = sum(F.col(d) * F.lit(missing[d] / squares[d]) for d in DOMAINS if squares[d])
+        # Each domain steps by its own scale.  Documents of mixed domains take part in several steps at
+        # once; ``gain`` is what these add up to, and the step is as long as brings the totals closest.
+        wish = np.array([missing[d] for d in DOMAINS])
+        gain = shared @ (wish / scale)
+        length = wish @ gain / max(gain @ gain, 1e-9)
+        step = sum(F.col(d) * F.lit(float(n * length)) for d, n in zip(DOMAINS, wish / scale))
         rate = F.greatest(F.lit(0.0), rate + step)
+    short = {d: round(n / everything, 4) for d, n in missing.items() if abs(n) > close}
+    if short:
+        logging.getLogger(__name__).warning("target weights cannot be met; missing shares of all tokens: %s", short)
     return rate
 
 
@@ -135,13 +155,28 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float],
     by its missing words.  Rows with null or repeated ids are rated one by
     one; without labels all domains are equally likely.  Other columns take no part.
     """
-    documents = keep(domain_probabilities(docs, labels, row), "domains")
+    return _with_copies(keep(domain_probabilities(docs, labels, row), "domains"), weights)
+
+
+def _with_copies(documents: DataFrame, weights: dict[str, float]) -> DataFrame:
     profiles = keep(documents.groupBy(*DOMAINS).agg(F.sum("n_tokens").alias("n_tokens")), "profiles")
     lot = F.pmod(F.xxhash64("doc_id", "row"), F.lit(1_000_000)) / 1_000_000
     return (documents.withColumn("rate", fit_rates(profiles, weights))
             .withColumn("copies", F.floor(F.col("rate") + lot).cast("int")))
 
 
+def mixed_documents(docs: DataFrame, labels: DataFrame, weights: dict[str, float], row: str) -> DataFrame:
+    """The rows of ``docs``, each as often as :func:`mixing_rates` says.
+
+    A row's rate follows from its own text and small tables, so no text is
+    shuffled; instead each is classified twice.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col(row).alias("row"), "doc_id", "text")
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return (_with_copies(domain_classifier(rows, labels)(rows), weights).where("copies > 0")
+            .select("document", copies).select("document.*"))
+
+
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates that give ``documents`` nine parts of clean text, one of junk and no toxic text."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")

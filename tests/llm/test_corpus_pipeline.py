@@ -10,6 +10,10 @@ from reviewlens.llm.byte_pairs import RANKS_FILE
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+#: Words without digits, made up for the test.
+LONG = " ".join("".join(chr(97 + i // 26 ** k % 26) for k in range(4)) for i in range(60_000))
+
+
 def words(name, n=40):
     return " ".join(f"{name}{i}" for i in range(n))
 
@@ -61,3 +65,29 @@ def test_encoding_keeps_every_row(spark, frame, scratch_dir, monkeypatch):
     docs = frame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
     ids = corpus_pipeline.encoded(spark, docs, scratch_dir).collect()
     assert sorted(((r.doc_id, bytes(r.ids[::4]).decode()) for r in ids), key=str) == sorted(rows, key=str)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_stages_take_empty_tables_long_texts_and_clashing_names(spark, frame, scratch_dir, name, stage):
+    frame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    schema = f"{SCHEMA}, row long, document string, copies int, spans string, added string, kept boolean, n_tokens string"
+    rows = [(i, t, None, None, 0, i, "d", 5, "s", None, False, "n") for i, t in enumerate([None, "", LONG, words("a")])]
+    docs = frame(rows, schema)
+    got = stage(spark, docs, scratch_dir)
+    assert set(docs.columns) <= set(got.columns) and stage(spark, docs.limit(0), scratch_dir).count() == 0
+    found = {r.doc_id: r for r in got.collect()}
+    assert found[2].text == rows[2][1] and found[3].text == rows[3][1]
+    assert all((r.row, r.document, r.copies, r.spans, r.added, r.kept, r.n_tokens) == (i, "d", 5, "s", None, False, "n")
+               for i, r in found.items())
+
+
+def test_all_stages_in_a_row(spark, frame, scratch_dir, monkeypatch):
+    with open(f"{scratch_dir}/{RANKS_FILE}", "wb") as f:
+        f.writelines(base64.b64encode(bytes([i])) + b" %d\n" % i for i in range(256))
+    monkeypatch.setenv("TOKENIZER_DIR", scratch_dir)
+    frame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    rows = [(1, words("a")), (2, words("a")), (3, "short"), (None, words("b") + " me@mail.example"), (5, None), (6, LONG)]
+    frame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert sorted(bytes(r.ids[::4]).decode() for r in got) == sorted([words("a"), words("b") + " [EMAIL]", LONG])
+    assert {r.doc_id for r in got} in ({1, None, 6}, {2, None, 6})

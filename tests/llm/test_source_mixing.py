@@ -2,9 +2,10 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from reviewlens.llm.source_mixing import domain_probabilities, mixing_rates
+from reviewlens.llm.source_mixing import domain_probabilities, fit_rates, mixing_rates
 
 
 def test_held_out_accuracy_and_targets(spark, sf_small):
@@ -46,3 +47,26 @@ def test_words_are_counted_and_empty_tables_are_rated(spark):
     rated = mixing_rates(spark.createDataFrame(texts, schema), spark.createDataFrame([], labels), {"clean": 1.0})
     assert sorted((r.doc_id or 0, r.n_tokens) for r in rated.collect()) == [(0, 1), (0, 1), (1, 2), (2, 0), (3, 0)]
     assert mixing_rates(spark.createDataFrame([], schema), spark.createDataFrame([], labels), {"clean": 1.0}).count() == 0
+
+
+def test_without_labels_every_document_keeps_its_rate(frame):
+    docs = frame([(i, f"some text number {i}") for i in range(200)], "doc_id long, text string")
+    rated = mixing_rates(docs, frame([], "doc_id long, quality int, toxic int"), {"clean": 1.0}).collect()
+    assert all(abs(r.rate - 1) < 0.01 for r in rated)
+    assert sum(r.copies for r in rated) >= 195
+
+
+def test_rates_agree_with_a_long_plain_fit(spark, frame):
+    # Documents of one, two or all domains; weights that can be met.
+    rnd = np.random.default_rng(5)
+    shares = np.round(rnd.dirichlet([0.3] * 3, 40), 3)
+    tokens = rnd.integers(1, 500, 40)
+    rows = frame([(int(n), *map(float, p)) for n, p in zip(tokens, shares)], "n_tokens long, clean double, junk double, toxic double")
+    weights = {"clean": 0.7, "junk": 0.2, "toxic": 0.1}
+    rates = [r.rate for r in rows.withColumn("rate", fit_rates(rows, weights)).collect()]
+    wanted, plain = np.array(list(weights.values())) * tokens.sum(), np.ones(40)
+    for _ in range(20_000):
+        plain = np.maximum(0, plain + shares @ (wanted - shares.T @ (tokens * plain)) / tokens.sum())
+    for fitted in (rates, plain):
+        assert np.abs(shares.T @ (tokens * np.array(fitted)) - wanted).max() < 0.002 * tokens.sum()
+    assert np.abs(np.array(rates) - plain).max() < 0.25
