@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from reviewlens.llm.byte_pairs import RANKS_FILE, encode_texts
 from reviewlens.llm.line_quality import judge_quality
 from reviewlens.llm.minmax_dedup import near_duplicate_groups
-from reviewlens.llm.private_data import find_private_data, masked
-from reviewlens.llm.source_mixing import mixing_rates
-from reviewlens.session import fresh_work_path, keep
+from reviewlens.llm.private_data import mask_private_data
+from reviewlens.llm.source_mixing import mixed_documents
+from reviewlens.session import fresh_work_path
 
 
 #: Names a row from stage to stage; document ids may be missing or repeated.
@@ -25,17 +25,15 @@ ROW = "pipeline_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, written once so that it is the same in every read."""
-    return docs if ROW in docs.columns else keep(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """``docs`` with a number for each row; files give their rows in the same order in every read."""
+    return docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def passing_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep, without their boilerplate lines; n_chars follows the new text."""
     docs = _numbered(docs)
-    kept = (judge_quality(docs.withColumn("doc_id", F.col(ROW)), row=ROW).where("kept")
-            .select(F.col("doc_id").alias(ROW), "text"))
-    return (docs.drop("text").join(kept, ROW).withColumn("n_chars", F.length("text").cast("bigint"))
-            .select(*docs.columns))
+    kept = judge_quality(docs, row=ROW, whole=True).where("kept").select("document.*", "text")
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,11 +46,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def with_masked_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a placeholder for each piece of personal data; n_chars follows the new text."""
     docs = _numbered(docs)
-    found = (find_private_data(docs.withColumn("doc_id", F.col(ROW))).where(F.size("found") > 0)
-             .select(F.col("doc_id").alias(ROW), "found"))
-    text = F.when(F.col("found").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("found")))
-    return (docs.join(found, ROW, "left").withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
+    return mask_private_data(docs, ROW).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +54,8 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The copies of a row would share its number, so the number ends here.
     """
-    docs = _numbered(docs)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    copies = (mixing_rates(docs, labels, {"clean": 1.0}, row=ROW).where("copies > 0")
-              .select(F.col("row").alias(ROW), "copies"))
-    return (docs.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns).drop(ROW))
+    return mixed_documents(_numbered(docs), labels, {"clean": 1.0}, ROW).drop(ROW)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
