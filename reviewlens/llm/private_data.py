@@ -164,17 +164,14 @@ def find_private_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_private_data(docs: DataFrame, row: str) -> DataFrame:
-    """``docs`` with placeholders for what :func:`find_private_data` finds; ``row`` names a column of unique numbers.
-
-    Texts are searched once more instead of being joined with all spans.  Only
-    the learned spans are joined; they are few as a rule, and then no text is shuffled.
-    """
-    _, added = _learn(docs.select(F.col(row).alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col(row).alias("row"))
+    """``docs`` with placeholders for what :func:`find_private_data` finds; ``row`` names a column of unique numbers."""
+    marked, added = _learn(docs.select(F.col(row).alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    spans = (marked.join(added, "row", "left").select("row", with_learned(F.col("base"), F.col("added")).alias("spans"))
+             .where(F.size("spans") > 0))
     text = F.col("document.text")
-    spans = with_learned(base_spans(F.coalesce(text, F.lit(""))), F.col("added"))
-    return (rows.join(keep(added, "learned-spans"), "row", "left").select("document", spans.alias("spans"))
-            .select(*[masked(text, F.col("spans")).alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns]))
+    new = F.when(F.col("spans").isNull(), text).otherwise(masked(text, F.col("spans")))
+    return (docs.select(F.struct(*docs.columns).alias("document"), F.col(row).alias("row")).join(spans, "row", "left")
+            .select(*[new.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns]))
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -155,10 +155,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float],
     by its missing words.  Rows with null or repeated ids are rated one by
     one; without labels all domains are equally likely.  Other columns take no part.
     """
-    return _with_copies(keep(domain_probabilities(docs, labels, row), "domains"), weights)
-
-
-def _with_copies(documents: DataFrame, weights: dict[str, float]) -> DataFrame:
+    documents = keep(domain_probabilities(docs, labels, row), "domains")
     profiles = keep(documents.groupBy(*DOMAINS).agg(F.sum("n_tokens").alias("n_tokens")), "profiles")
     lot = F.pmod(F.xxhash64("doc_id", "row"), F.lit(1_000_000)) / 1_000_000
     return (documents.withColumn("rate", fit_rates(profiles, weights))
@@ -166,15 +163,10 @@ def _with_copies(documents: DataFrame, weights: dict[str, float]) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, labels: DataFrame, weights: dict[str, float], row: str) -> DataFrame:
-    """The rows of ``docs``, each as often as :func:`mixing_rates` says.
-
-    A row's rate follows from its own text and small tables, so no text is
-    shuffled; instead each is classified twice.
-    """
-    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col(row).alias("row"), "doc_id", "text")
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return (_with_copies(domain_classifier(rows, labels)(rows), weights).where("copies > 0")
-            .select("document", copies).select("document.*"))
+    """The rows of ``docs``, each as often as :func:`mixing_rates` says; ``row`` names a column of unique numbers."""
+    copies = mixing_rates(docs, labels, weights, row).where("copies > 0").select("row", "copies")
+    return (docs.select(F.struct(*docs.columns).alias("document"), F.col(row).alias("row")).join(copies, "row")
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*"))
 
 
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
