@@ -8,4 +8,4 @@ with Structured Streaming.  Every step is a DataFrame function so that
 Catalyst plans the whole job.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

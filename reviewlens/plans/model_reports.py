@@ -81,3 +81,25 @@ def score_quality_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     scored = model.score(test, fitted, "review").select(
         category_from_source_file("source_file").alias("category"), "label", "p_helpful")
     return score_quality(scored, "category")
+
+
+def helpful_ratings(scored: DataFrame) -> DataFrame:
+    """Each product's mean stars, plain and weighted by how helpful its reviews are.
+
+    ``scored`` has ``asin``, ``overall`` and ``p_helpful``; reviews without stars
+    do not count.  The weighted mean is NULL where all weights are 0.
+    """
+    stars, weight = F.col("overall"), F.col("p_helpful")
+    sums = scored.where(stars.isNotNull()).groupBy("asin").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg(stars).alias("mean"), F.min(stars).alias("low"), F.max(stars).alias("high"),
+        F.try_divide(F.sum(stars * weight), F.sum(weight)).alias("weighted"))
+    # Rounding must not carry a mean beyond the stars given.
+    within = lambda mean: F.when(F.col(mean).isNotNull(), F.greatest("low", F.least("high", mean)))
+    return sums.select("asin", "n_reviews", within("mean").alias("mean_overall"), within("weighted").alias("helpful_overall"))
+
+
+def helpful_product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product rated by the stars of its helpful reviews, next to its plain mean rating."""
+    fitted = ensure_model(spark, tables_dir)
+    rated = read_review_corpus(spark, tables_dir).select("asin", "overall", "reviewText").dropna(subset=["overall", "reviewText"])
+    return helpful_ratings(model.score(rated, fitted))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import approx, profile
+from reviewlens.operators import approx, profile, rings
 from reviewlens.sources import read_review_corpus
 
 
@@ -86,3 +86,8 @@ def approx_reviewers_per_product(spark: SparkSession, tables_dir: str) -> DataFr
 def category_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated shared reviewers and products of every two categories."""
     return approx.category_overlap(read_review_corpus(spark, tables_dir))
+
+
+def reviewer_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of reviewers who keep reviewing the same products, a sign of fake reviews."""
+    return rings.reviewer_rings(read_review_corpus(spark, tables_dir))
