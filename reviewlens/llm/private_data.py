@@ -1,11 +1,12 @@
 """Personal data by fixed patterns and by bootstrapped contexts.
 
 Email addresses, IP addresses, card numbers and phone numbers that fixed
-patterns find are the seeds.  The word in front of a seed is a lexical
-pattern.  Patterns and the numbers behind them form a graph, which is scored
-in rounds: a pattern is as sure as the share of its numbers that are known,
-and a number is as sure as its best pattern.  Sure patterns then mark the
-numbers behind them that no fixed pattern fits.
+patterns find are the seeds.  The words around a seed are lexical patterns: two
+words before it, or one on each side.  Patterns and the numbers in them form a
+graph, which is scored in rounds: a pattern is as sure as the share of its
+numbers that are known to be of one kind.  The others in a sure pattern, if they
+have the shape of that kind, are then known as well and can make further
+patterns sure.  Numbers that only look like cards speak against a pattern.
 
 Everything is built from Spark SQL functions.
 """
@@ -103,18 +104,37 @@ def _joined(spans: Column) -> Column:
         ":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
 
 
-def _sure_patterns(mentions: DataFrame) -> DataFrame:
-    """(pattern, kind) of the contexts whose numbers are nearly all known."""
-    graph = keep(mentions.where("pattern != ''").groupBy("pattern", "value").agg(
-        F.max("kind").alias("kind"), F.max(F.when(F.col("kind").isNull(), 0.0).otherwise(1.0)).alias("seed")), "contexts")
-    known = graph.withColumn("score", F.col("seed"))
-    for last in [False] * (ROUNDS - 1) + [True]:
-        patterns = known.groupBy("pattern").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("sure"), F.sum("seed").alias("seeds"), F.mode("kind").alias("kind"))
-        if not last:
-            best = graph.join(patterns.select("pattern", "sure"), "pattern").groupBy("value").agg(F.max("sure").alias("best"))
-            known = graph.join(best, "value").withColumn("score", F.greatest("seed", "best"))
-    return patterns.where((F.col("sure") >= SURE) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern", F.col("kind").alias("learned"))
+def _could_be(digits: Column) -> Column:
+    """Kinds whose shape a number has that no fixed pattern fits: phones without a plus sign and short card numbers.
+
+    Numbers of 16 digits and more have failed the card check and are none.
+    """
+    size = F.length(digits)
+    short_card = F.when(size.between(13, 15), _passes_luhn(digits)).otherwise(False)
+    return F.concat(F.when(size.between(7, 15), F.array(F.lit("phone"))).otherwise(F.array().cast("array<string>")),
+                    F.when(short_card, F.array(F.lit("card"))).otherwise(F.array().cast("array<string>")))
+
+
+def _sure_patterns(graph: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(pattern, learned) of the contexts whose numbers are nearly all known to be of one kind.
+
+    ``graph`` has each (pattern, value) once with the kinds that it ``could`` be,
+    ``seeds`` each known value once with its ``kind``.
+    """
+    def sure(known: DataFrame) -> DataFrame:
+        share = lambda kind: F.count_if(F.col("kind") == kind)
+        enough = lambda kind: (share(kind) >= LEAST_SEEDS) & (share(kind) >= SURE * (F.count(F.lit(1)) + 1))
+        return keep(graph.join(known, "value", "left").groupBy("pattern").agg(
+            F.when(enough("phone"), "phone").when(enough("card"), "card").alias("learned")).where("learned is not null"), "contexts")
+
+    known = seeds
+    patterns = sure(known)
+    for _ in range(ROUNDS - 1):
+        found = (graph.join(patterns, "pattern").where(F.array_contains("could", F.col("learned")))
+                 .join(known, "value", "left_anti").groupBy("value").agg(F.max("learned").alias("kind")))
+        known = keep(known.unionByName(found), "contexts")
+        patterns = sure(known)
+    return patterns
 
 
 def _free_numbers(text: Column, base: Column) -> Column:
@@ -132,20 +152,34 @@ def with_learned(base: Column, added: Column) -> Column:
 
 def _learn(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spans of (row, doc_id, text) rows by the fixed patterns, and (row, added) spans by learned contexts."""
-    before = lambda x: F.lower(F.regexp_extract(F.substring(
-        F.col("text"), F.greatest(x["start"].cast("int") - 39, F.lit(1)), F.least(x["start"].cast("int"), F.lit(40))),
-        r"(\S+)\s*$", 1))
+    near = lambda start, size: F.lower(F.substring(F.col("text"), start.cast("int"), size.cast("int")))
+
+    def patterns(x: Column) -> Column:
+        before = near(F.greatest(x["start"] - 79, F.lit(1)), F.least(x["start"], F.lit(80)))
+        after = F.regexp_extract(near(x["end"] + 1, F.lit(40)), r"^\s*(\S+)", 1)
+        two = F.regexp_replace(F.regexp_extract(before, r"(?:^|\s)(\S+\s+\S+)\s*$", 1), r"\s+", " ")
+        one = F.regexp_extract(before, r"(?:^|\s)(\S+)\s*$", 1)
+        return F.filter(F.array(F.when(two != "", F.concat(two, F.lit(" _"))),
+                                F.when((one != "") & (after != ""), F.concat(one, F.lit(" _ "), after))), lambda p: p.isNotNull())
+
     marked = rows.withColumn("base", base_spans(F.col("text"))).withColumn("free", _free_numbers(F.col("text"), F.col("base")))
-    context = lambda x: F.struct(x["start"], x["end"], x["value"], before(x).alias("pattern"))
+    context = lambda x: F.struct(x["start"], x["end"], x["value"], patterns(x).alias("patterns"))
     marked = keep(marked.select("row", "doc_id", "base", F.transform("free", context).alias("free"),
                                 F.transform("base", lambda x: F.struct(x["kind"], context(x).alias("at"))).alias("seeds")),
                   "spans")
-    free_rows = marked.select("row", F.explode("free").alias("x")).select("row", "x.*")
-    seeds = marked.select(F.explode("seeds").alias("x")).select("x.at.pattern", "x.at.value", "x.kind")
-    mentions = seeds.unionAll(free_rows.select("pattern", "value", F.lit(None).cast("string")))
-    added = (free_rows.join(_sure_patterns(mentions), "pattern")
-             .groupBy("row").agg(F.collect_list(F.struct(F.col("learned").alias("kind"), "start", "end", "value"))
-                                 .alias("added")))
+    numbers = marked.select("row", F.explode("free").alias("x")).select("row", "x.*")
+    free = numbers.select("row", "start", "end", "value", F.explode("patterns").alias("pattern"))
+    known = marked.select(F.explode("seeds").alias("x")).select("x.kind", "x.at.patterns", "x.at.value")
+    # Emails have few digits of their own, so they keep their text.
+    plain = F.when(F.col("kind") == "email", F.col("value")).otherwise(_digits(F.col("value"))).alias("value")
+    seeds = keep(known.select(plain, "kind").groupBy("value").agg(F.max("kind").alias("kind")), "contexts")
+    mentions = known.select(F.explode("patterns").alias("pattern"), plain).unionAll(free.select("pattern", _digits(F.col("value"))))
+    graph = keep(mentions.distinct().withColumn("could", F.when(
+        F.col("value").rlike("^[0-9]{7,15}$"), _could_be(F.col("value"))).otherwise(F.array().cast("array<string>"))), "contexts")
+    added = (free.join(_sure_patterns(graph, seeds), "pattern")
+             .where(F.array_contains(_could_be(_digits(F.col("value"))), F.col("learned")))
+             .groupBy("row", "start", "end", "value").agg(F.max("learned").alias("kind"))
+             .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end", "value")).alias("added")))
     return marked, added
 
 

@@ -46,3 +46,19 @@ def test_learned_contexts_add_numbers_and_masking_hides_them(frame):
     hidden = docs.join(found, "doc_id").select(masked(F.col("text"), F.col("found")).alias("t")).first().t
     assert hidden == "please call [PHONE] now"
     assert find_private_data(docs.limit(0)).count() == 0
+
+
+def test_contexts_lead_on_but_not_to_numbers_of_another_shape(frame):
+    numbers = [f"555 010 0{i}" for i in range(100, 140)]
+    # "please call" is sure from its seeds; its other numbers make "reach me at" sure, which finds the last one.
+    texts = [f"please call +1 555 020 0{i} now" for i in range(100, 150)] + [f"please call {n} now" for n in numbers[:8]]
+    texts += [f"reach me at {n} today" for n in numbers[:8]] + ["reach me at 555 010 0999 today"]
+    # Cards in a common context, beside numbers that fail the card check or are too long for a phone.
+    texts += [f"paid with {c} here" for c in range(4111111111111000, 4111111111112000) if luhn(str(c))]
+    texts += ["paid with 4111111111111112 here", "paid with 378282246310005 here", "paid with 378282246310006 here",
+              "please call 4111111111111112 now"]
+    docs = frame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_private_data(docs).where("size(found) > size(base)").collect()
+    added = {texts[r.doc_id]: [x.kind for x in r.found] for r in found}
+    want = {t: ["phone"] for t in texts if " 555 010 0" in t} | {"paid with 378282246310005 here": ["card"]}
+    assert added == want
