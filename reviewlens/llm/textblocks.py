@@ -1,10 +1,10 @@
 """Vectorised fingerprints of the words and bytes of many texts at once.
 
 A batch of texts is handled as one byte buffer with document offsets.  Word
-and window fingerprints are 64-bit polynomial hashes taken from running sums,
-so their cost per byte does not depend on the window length.  Equal sequences
-always have equal fingerprints; unequal ones collide with a chance of about
-2**-64 per pair.
+and window fingerprints join two polynomial hashes modulo the prime 2**31 - 1,
+taken from running sums, so their cost per byte does not depend on the window
+length.  Equal sequences always have equal fingerprints; two unequal ones of n
+codes collide with a chance of at most about (n / 2**31)**2.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-_BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_PRIME, _PRIME_BITS = np.uint64((1 << 31) - 1), np.uint64(31)
+_BASES = (1_640_531_527, 1_318_699_153)
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_B = np.uint64(0x94D049BB133111EB)
-_powers: dict[str, np.ndarray] = {}
+_powers: dict[int, np.ndarray] = {}
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = np.zeros(256, dtype=bool)
@@ -33,40 +33,64 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _MIX_B)
 
 
-def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
-    known = _powers.get(name)
+def _power(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo the prime."""
+    known = _powers.get(base)
     if known is None or len(known) < n:
-        size = max(n, 1 << 16)
-        known = np.full(size, base, dtype=np.uint64)
-        known[0] = 1
-        known = np.multiply.accumulate(known)
-        _powers[name] = known
+        known = np.ones(1, dtype=np.uint64)
+        while len(known) < max(n, 1 << 16):
+            step = np.uint64(pow(base, len(known), int(_PRIME)))
+            known = np.concatenate([known, known * step % _PRIME])
+        _powers[base] = known
     return known[:n]
 
 
+def _fold(x: np.ndarray) -> np.ndarray:
+    """Numbers of the same remainder modulo the prime with 31 bits fewer, down to 32; changes ``x``."""
+    high = x >> _PRIME_BITS
+    x &= _PRIME
+    x += high
+    return x
+
+
 class Fingerprints:
     """Fingerprints of any ranges of a sequence of 64-bit codes."""
 
     def __init__(self, codes: np.ndarray):
         n = len(codes)
-        self._sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(codes * _power("up", _BASE, n), out=self._sums[1:])
-        self._down = _power("down", _BASE_INVERSE, n + 1)
+        self._lanes = []
+        for lane, base in enumerate(_BASES):
+            terms = codes >> np.uint64(lane * 31)
+            terms &= _PRIME
+            terms *= _power(base, n)
+            # Folded terms have 32 bits, so the sums of up to 2**31 codes fit.
+            sums = np.zeros(n + 1, dtype=np.uint64)
+            np.cumsum(_fold(terms), out=sums[1:])
+            self._lanes.append((sums, _power(pow(base, -1, int(_PRIME)), n + 1)))
+
+    def _joined(self, starts, ends) -> np.ndarray:
+        joined = None
+        for sums, down in self._lanes:
+            rest = _fold(sums[ends] - sums[starts])
+            rest *= down[starts]
+            rest = _fold(_fold(rest))
+            rest -= _PRIME * (rest >= _PRIME)
+            joined = rest if joined is None else joined << _PRIME_BITS | rest
+        return joined
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The fingerprint of codes[start:end] for each pair; lengths take part."""
-        raw = (self._sums[ends] - self._sums[starts]) * self._down[starts]
-        return mix(raw + (ends - starts).astype(np.uint64) * _MIX_B)
+        return mix(self._joined(starts, ends) + (ends - starts).astype(np.uint64) * _MIX_B)
 
     def windows(self, width: int) -> np.ndarray:
         """The fingerprint of every run of ``width`` codes, by its first position."""
-        if len(self._sums) <= width:
+        n = len(self._lanes[0][0])
+        if n <= width:
             return np.zeros(0, dtype=np.uint64)
-        raw = (self._sums[width:] - self._sums[:-width]) * self._down[:len(self._sums) - width]
-        return mix(raw + np.uint64(width * int(_MIX_B) % (1 << 64)))
+        return mix(self._joined(slice(0, n - width), slice(width, n)) + np.uint64(width * int(_MIX_B) % (1 << 64)))
 
 
 def text_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

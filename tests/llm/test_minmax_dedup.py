@@ -63,5 +63,13 @@ def test_components_of_chains_and_stars(frame):
     assert got == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(30)} | {200: 200, 300: 200}
 
 
+def test_regular_words_stay_apart(frame):
+    # Letters in Thue-Morse order and their mirror image collide in polynomial hashes modulo a power of two.
+    order = [bin(i).count("1") % 2 for i in range(2048)]
+    words = ["".join("ab"[x] for x in order), "".join("ba"[x] for x in order)]
+    got = minmax_dedup.near_duplicate_groups(frame(list(enumerate(words)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {0: 0, 1: 1}
+
+
 def test_empty_table(frame):
     assert minmax_dedup.near_duplicate_groups(frame([], "doc_id long, text string, node int")).count() == 0
