@@ -25,10 +25,16 @@ SLICES = 4
 BLOCK_ROWS, BLOCK_QUERIES = 4096, 1024
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    column = column.combine_chunks()
-    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(len(column), -1)
+def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
+    """Lists as matrices of one width; null components and missing ends are zeros."""
+    columns = [c.combine_chunks() for c in columns]
+    lengths = [c.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64) for c in columns]
+    width, filled = max(int(n.max()) for n in lengths), []
+    for column, n in zip(columns, lengths):
+        matrix = np.zeros((len(column), width))
+        matrix[np.arange(width) < n[:, None]] = column.flatten().fill_null(0).to_numpy(zero_copy_only=False)
+        filled.append(matrix)
+    return filled
 
 
 def _parts(vectors: np.ndarray, queries: np.ndarray):
@@ -42,7 +48,7 @@ def _first_totals(k: int):
         ids, query_ids = rows["vec_id"].to_numpy(), asked["query_id"].to_numpy()
         if not len(ids) or not len(query_ids):
             return pa.table({"query_id": pa.array([], pa.int64()), "total": pa.array([], pa.int64())})
-        parts = list(_parts(_matrix(rows["vector"]), _matrix(asked["query"])))
+        parts = list(_parts(*_matrices(rows["vector"], asked["query"])))
         other = ids[None, :] != query_ids[:, None]
         chosen = np.zeros(other.shape, dtype=bool)
         for part in parts:
@@ -56,27 +62,33 @@ def _first_totals(k: int):
     return best
 
 
-def _collect(rows: pa.Table, asked: pa.Table) -> pa.Table:
+def _collect(rows: pa.Table, asked: pa.Table, k: int) -> pa.Table:
+    """A block's sufficient entries; of more than ``k`` for one query, the best ``k``, ties by id."""
     ids, query_ids = rows["vec_id"].to_numpy(), asked["query_id"].to_numpy()
     if not len(ids) or not len(query_ids):
         return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
     cutoff = asked["cutoff"].to_numpy().astype(np.float64)[:, None]
-    parts = list(_parts(_matrix(rows["vector"]), _matrix(asked["query"])))
+    parts = list(_parts(*_matrices(rows["vector"], asked["query"])))
     sufficient = parts[0] * SLICES >= cutoff
     for part in parts[1:]:
         sufficient |= part * SLICES >= cutoff
     at, row = np.nonzero(sufficient & (ids[None, :] != query_ids[:, None]))
     score = sum(part[at, row] for part in parts)
     good = score >= cutoff[at, 0]
-    return pa.table({"query_id": pa.array(query_ids[at[good]]), "vec_id": pa.array(ids[row[good]]),
-                     "score": pa.array(score[good].astype(np.int64))})
+    at, found, score = at[good], ids[row[good]], score[good]
+    order = np.lexsort((found, -score, at))
+    at, found, score = at[order], found[order], score[order]
+    best = np.arange(len(at)) - np.searchsorted(at, at) < k
+    return pa.table({"query_id": pa.array(query_ids[at[best]]), "vec_id": pa.array(found[best]),
+                     "score": pa.array(score[best].astype(np.int64))})
 
 
 def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors of highest inner product for each query vector.
 
     Both tables have ``vec_id`` (unique whole numbers) and ``vector`` (arrays
-    of whole numbers, all of one length).  A vector with the query's own id is
+    of whole numbers; a null component counts as zero, and so does what a
+    shorter vector lacks).  A vector with the query's own id is
     no candidate.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller id.  A query with fewer than ``k``
     candidates gets all of them.  Rows with a null id or vector take no part.
@@ -104,7 +116,7 @@ def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 5)
     known = F.when(F.col("n") == k, F.col("low")).otherwise(F.lit(-(1 << 62)))
     asked = asked.join(cutoffs.select("query_id", known.alias("cutoff")), "query_id")
     found = rows.groupBy(*pair).cogroup(asked.withColumn("asked_block", everywhere).groupBy(*asked_pair)).applyInArrow(
-        _collect, "query_id bigint, vec_id bigint, score bigint")
+        lambda own, sent: _collect(own, sent, k), "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

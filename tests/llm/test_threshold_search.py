@@ -33,3 +33,10 @@ def test_few_candidates_and_empty_table(frame):
     got = nearest_by_inner_product(vectors, vectors.where("vec_id = 0")).collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 5)]
     assert nearest_by_inner_product(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_many_ties_and_vectors_of_unequal_length(frame):
+    rows = [(i, [1, 2]) for i in range(60)] + [(60, [1]), (61, [1, 2, 5]), (62, []), (63, [1, None, 7])]
+    vectors = frame(rows, "vec_id long, vector array<long>")
+    got = sorted(map(tuple, nearest_by_inner_product(vectors, vectors.where("vec_id in (0, 61)"), k=3).collect()))
+    assert got == [(0, 1, 1, 5), (0, 2, 2, 5), (0, 3, 3, 5), (61, 1, 63, 36), (61, 2, 0, 5), (61, 3, 1, 5)]
