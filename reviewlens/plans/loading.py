@@ -83,7 +83,7 @@ def load_review_files(spark: SparkSession, files: str | list[str], path: str) ->
     """
     lines = read_review_lines(spark, files)
     (lines.where(~is_json_object("line")).write.mode("overwrite").parquet(f"{path}/rejects"))
-    reviews = parse_review_lines(with_load_ids(lines.where(is_json_object("line"))))
+    reviews = parse_review_lines(with_load_ids(lines).where(is_json_object("line")))
     typed = typed_corpus(reviews).drop("source_file")
     write_corpus_table(typed, f"{path}/reviews")
     columns = [c for c in LOADED_COLUMNS if c not in ("review_day", "category")]

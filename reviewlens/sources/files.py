@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.functions import category_from_source_file
+from reviewlens.session import keep
 from reviewlens.sources.schemas import REVIEW_JSON_SCHEMA
 
 SEED_CSV_SCHEMA = T.StructType([
@@ -39,19 +40,19 @@ def read_review_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
             .where(~F.col("line").rlike(r"^\s*$")))
 
 
-# A row id is one of 2^16 hash buckets followed by the row's place in its bucket.
+# The number of a repeated line is one of 2^16 hash buckets followed by its place in the bucket.
 _ID_BUCKETS = 1 << 16
 _PLACE_BITS = 47
 # Copies of one line are written out in runs of this length, so no array holds them all.
 _COPY_RUN = 100_000
 
 
-def with_load_ids(lines: DataFrame) -> DataFrame:
-    """Adds ``review_id`` to (source_file, line) rows: unique, and the same on every load.
+def _numbered_copies(lines: DataFrame) -> DataFrame:
+    """(review_id, source_file, line) with ids below zero that depend on the given lines alone.
 
-    The id depends only on the files' lines, not on how they are read.  Equal
-    lines of one file are counted before the shuffle and take consecutive ids,
-    so a line repeated very often is never gathered into one group.
+    Equal lines of one file are counted before the shuffle and take
+    consecutive ids, so a line repeated very often is never gathered into one
+    group.
     """
     bucket = F.pmod(F.xxhash64("source_file", "line"), F.lit(_ID_BUCKETS))
     earlier = (Window.partitionBy("_bucket").orderBy("source_file", "line")
@@ -63,7 +64,22 @@ def with_load_ids(lines: DataFrame) -> DataFrame:
             .withColumn("_run", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1,
                                                      F.lit(_COPY_RUN).cast("bigint"))))
             .withColumn("_copy", F.explode(F.sequence(F.col("_run"), run_end)))
-            .select((F.col("_first") + F.col("_copy")).alias("review_id"), "source_file", "line"))
+            .select((-1 - F.col("_first") - F.col("_copy")).alias("review_id"), "source_file", "line"))
+
+
+def with_load_ids(lines: DataFrame) -> DataFrame:
+    """Adds ``review_id`` to (source_file, line) rows: unique, and the same on every load.
+
+    The id depends only on the files' lines, not on how they are read.  A line
+    whose hash occurs once takes the hash as its id.  Lines that share a hash,
+    nearly always copies, are numbered below zero.  Only hashes are shuffled to
+    tell the two apart; texts are shuffled where lines are repeated.
+    """
+    hashed = lines.select("source_file", "line", F.xxhash64("source_file", "line")
+                          .bitwiseAND(F.lit((1 << 63) - 1)).alias("_hash"))
+    shared = keep(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "shared_hashes")
+    single = hashed.join(shared, "_hash", "left_anti").select(F.col("_hash").alias("review_id"), "source_file", "line")
+    return single.unionAll(_numbered_copies(hashed.join(shared, "_hash", "left_semi")))
 
 
 def is_json_object(text: str) -> Column:

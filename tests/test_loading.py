@@ -190,6 +190,19 @@ def test_raw_review_files_load_with_lasting_ids(spark, scratch_dir):
     assert sorted(r.line for r in rejects) == sorted(bad * 2)
 
 
+def test_load_ids_are_unique_and_lasting_with_many_copies(spark):
+    from reviewlens.sources import files
+    rows = [("a.json", f"line {i}") for i in range(500)] + [("a.json", "copy")] * 3000 + [("b.json", "copy")] * 2
+    lines = spark.createDataFrame(rows, "source_file string, line string")
+    loads = [sorted(map(tuple, files.with_load_ids(lines.repartition(n)).collect())) for n in (1, 7)]
+    assert loads[0] == loads[1]
+    assert sorted(r[1:] for r in loads[0]) == sorted(rows)
+    assert len({r[0] for r in loads[0]}) == len(rows)
+    # Only copies are numbered; all other lines go by their hash.
+    assert {line for i, _, line in loads[0] if i < 0} == {"copy"}
+    assert files.with_load_ids(lines.limit(0)).count() == 0
+
+
 def test_pages_to_fetch_leaves_out_fetched_addresses(spark):
     from reviewlens.operators import catalog
     frontier = catalog.page_frontier(spark.createDataFrame([(" 01",), ("",)], "asin string"), pages=2)
