@@ -78,10 +78,31 @@ def even_runs(points: DataFrame, order: list[str], shards: int) -> DataFrame:
             .drop("_range", "_before", "_total", "_rank"))
 
 
+def value_places(rows: DataFrame, column: str, cells: int) -> DataFrame:
+    """(value, place): each distinct value's place from 0 to ``cells`` - 1 in sorted order.
+
+    The place is the share of rows with smaller values, so neighbouring values
+    stay neighbours and frequent ones get more room.  Null comes first.
+    """
+    counts = keep(rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("_rows"))
+                  .repartitionByRange("value").withColumn("_range", F.spark_partition_id()), "values")
+    # One row for each range, so these windows are as small as the number of partitions.
+    ranges = counts.groupBy("_range").agg(F.sum("_rows").alias("_in_range"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = ranges.select("_range", F.coalesce(F.sum("_in_range").over(earlier), F.lit(0)).alias("_before"),
+                           F.sum("_in_range").over(everything).alias("_total"))
+    within = Window.partitionBy("_range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    smaller = F.coalesce(F.sum("_rows").over(within), F.lit(0)) + F.col("_before")
+    return counts.join(F.broadcast(starts), "_range").select(
+        "value", F.floor(smaller / F.col("_total") * cells).alias("place"))
+
+
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Puts documents (``doc_id``, ``text``, ``lang``, ``source``) into ``shards`` shards of equal row counts.
 
-    Dimensions: source, language, text size on a logarithmic scale, and id.
+    Dimensions: source and language by their places in sorted order, text size
+    on a logarithmic scale, and id.
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 16),
     ``text_crc32``, ``curve`` (the Hilbert index), ``shard`` from 0 and
     ``slot`` (gapless from 0 in each shard).  A null text has no bytes, a null
@@ -93,8 +114,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     rows = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), (F.octet_length(text).cast("bigint") + 16).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64("source"), F.lit(cells)).alias("_source"),
-        F.pmod(F.xxhash64("lang"), F.lit(cells)).alias("_lang"))
+        F.col("source").alias("_source_name"), F.col("lang").alias("_lang_name"))
+    for name in ("source", "lang"):
+        places = value_places(docs, name, cells).withColumnRenamed("place", f"_{name}")
+        rows = rows.join(places, F.col(f"_{name}_name").eqNullSafe(F.col("value"))).drop("value", f"_{name}_name")
     least, most = docs.agg(F.min(F.col("doc_id").cast("bigint")), F.max(F.col("doc_id").cast("bigint"))).first()
     span = max(1, (most or 0) - (least or 0))
     place = F.coalesce((F.col("doc_id").cast("double") - F.lit(float(least or 0))) / F.lit(float(span)), F.lit(0.0))

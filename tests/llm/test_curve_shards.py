@@ -33,6 +33,18 @@ def test_even_gapless_shards_on_odd_rows(frame):
     assert sorted((r.size, r.text_crc32) for s in shards.values() for r in s) == want
 
 
+def test_readers_can_skip_shards_by_any_column(frame):
+    rows = [(i, "word " * (i * 7 % 50), f"l{i % 3}", f"s{i * 31 % 16:02}") for i in range(4000)]
+    docs = frame(rows, "doc_id long, text string, lang string, source string")
+    of = {r.doc_id: r.shard for r in shard_documents(docs, 40).collect()}
+    for column in (2, 3):
+        held = defaultdict(set)
+        for row in rows:
+            held[of[row[0]]].add(row[column])
+        needed = [sum(min(h) <= value <= max(h) for h in held.values()) for value in {r[column] for r in rows}]
+        assert max(needed) <= 24, needed
+
+
 def test_fewer_rows_than_shards_and_empty_table(frame):
     docs = frame([(1, "a", "en", "s"), (2, "b", "en", "s")], "doc_id long, text string, lang string, source string")
     assert sorted((r.shard, r.slot) for r in shard_documents(docs, 5).collect()) == [(0, 0), (1, 0)]
