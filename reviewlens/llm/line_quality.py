@@ -2,8 +2,8 @@
 
 Menus, notices and licence lines recur over the pages of a host.  Normalised
 lines are hashed and the documents that carry them are counted per host.  A
-line above the limit is boilerplate: it is taken out of the text, and a
-document with too few words left is rejected.  Copies of one document count
+line above the limit, a share of the host's documents, is boilerplate: it is
+taken out of the text, and a document with too few words left is rejected.  Copies of one document count
 once, as they are for deduplication to settle.  Copies are documents whose
 other lines, without those above the limit, are the same or nearly so.
 """
@@ -22,8 +22,8 @@ from reviewlens.session import keep
 
 MIN_WORDS = 10
 REPEAT_WINDOW, MAX_REPEAT_PERCENT = 5, 20
-#: A line in more documents of one host than this is frequent.
-MAX_DOCUMENTS_PER_HOST = 50
+#: A line is frequent in more than this share of a host's documents, and in more than so many of a small host.
+MAX_HOST_SHARE, MAX_DOCUMENTS_PER_HOST = 0.05, 50
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -117,12 +117,14 @@ def _without_boilerplate(batches):
 
 
 def judge_quality(docs: DataFrame, host: str = "source", most_documents: int = MAX_DOCUMENTS_PER_HOST,
-                  row: str | None = None, whole: bool = False) -> DataFrame:
+                  most_share: float = MAX_HOST_SHARE, row: str | None = None, whole: bool = False) -> DataFrame:
     """Counts, a verdict and the text without boilerplate for each row of ``docs`` (``doc_id``, ``text`` and a host column).
 
     ``base_failed``: fewer than 10 words, or over 20 percent of the words in
     five-word windows that the text repeats.  ``kept`` is false for those and
-    for documents with fewer than 10 words outside boilerplate lines.  Lines
+    for documents with fewer than 10 words outside boilerplate lines, which
+    stand in more than ``most_share`` of the host's documents, and in more than
+    ``most_documents``.  Lines
     are compared word by word, with A to Z in lower case.  ``boilerplate_words``
     counts the words taken out of ``text``; the other counts are those of the
     whole text.  A null or empty text has no words and fails; a null host is a
@@ -143,17 +145,21 @@ def judge_quality(docs: DataFrame, host: str = "source", most_documents: int = M
         "lines array<bigint>, line_words array<bigint>, sketches array<bigint>"), "lines")
     lines = (measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
              .select("row", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-             .withColumn("key", F.xxhash64("host", "line")))
-    counted = (lines.groupBy("key").agg(F.count("*").alias("documents"), F.first("line").alias("line"))
-               .where(F.col("documents") > most_documents))
+             .withColumn("key", F.xxhash64("host", "line")).withColumn("site", F.xxhash64("host")))
+    limits = measured.groupBy(F.xxhash64("host").alias("site")).agg(
+        F.greatest(F.lit(float(most_documents)), F.count("*") * F.lit(most_share)).alias("most"))
+    counted = (lines.groupBy("key").agg(F.count("*").alias("documents"), F.first("line").alias("line"),
+                                        F.first("site").alias("site"))
+               .where(F.col("documents") > most_documents).join(limits, "site")
+               .where(F.col("documents") > F.col("most")).select("key", "line", "most"))
     # Joined on the line as well, so that the rows of a hot line can be split over tasks.
-    frequent = keep(lines.join(counted, ["key", "line"]).select("row", "key", "line", "words"), "frequent")
+    frequent = keep(lines.join(counted, ["key", "line"]).select("row", "key", "line", "words", "most"), "frequent")
     shared = frequent.groupBy("row").agg(F.collect_list("line").alias("shared"))
     own = F.filter(F.arrays_zip("lines", "sketches"), lambda x: ~F.array_contains("shared", x["lines"]))
     rest = measured.join(shared, "row").select("row", F.array_min(F.transform(own, lambda x: x["sketches"])).alias("rest"))
     # A document without other lines is a copy of all that have none either.
-    boilerplate = (frequent.join(rest, "row").select("key", "line", F.coalesce("rest", F.lit(0)).alias("rest")).distinct()
-                   .groupBy("key", "line").count().where(F.col("count") > most_documents).drop("count"))
+    boilerplate = (frequent.join(rest, "row").select("key", "line", "most", F.coalesce("rest", F.lit(0)).alias("rest")).distinct()
+                   .groupBy("key", "line", "most").count().where(F.col("count") > F.col("most")).select("key", "line"))
     removed = frequent.join(boilerplate, ["key", "line"]).groupBy("row").agg(
         F.sum("words").alias("boilerplate_words"), F.collect_list("line").alias("boilerplate"))
     left = F.col("n_words") - F.col("boilerplate_words")

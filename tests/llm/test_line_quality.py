@@ -63,3 +63,16 @@ def test_menu_pages_are_rejected_and_copies_are_spared(frame):
     judged = judge_quality(frame(rows, "doc_id long, text string, source string"), most_documents=15).collect()
     assert {r.doc_id for r in judged if not r.kept} == set(range(60))
     assert {r.boilerplate_words for r in judged if r.doc_id >= 100} == {0}
+
+
+def test_the_limit_grows_with_the_host(frame):
+    def host(pages):
+        rows = []
+        for i in range(pages):
+            own = " ".join(f"w{i}x{j}" for j in range(12))
+            rows.append((i, "\n".join([own, *["menu of every page"] * (i % 2 == 0), *["see you soon"] * (i % 10 == 0)]), "a"))
+        return frame(rows, "doc_id long, text string, source string")
+    for pages in (100, 200, 400):
+        judged = judge_quality(host(pages), most_documents=5, most_share=0.2).collect()
+        assert {r.boilerplate_words for r in judged if r.doc_id % 2 == 0} == {4}
+        assert {r.boilerplate_words for r in judged if r.doc_id % 2} == {0}
