@@ -65,6 +65,26 @@ def test_other_limits_and_empty_tables(spark):
     assert rings.reviewer_rings(reviews.limit(0)).collect() == []
 
 
+def test_reviewers_who_meet_by_chance_are_not_compared_in_full(spark, monkeypatch):
+    # Any two of these 169 reviewers share at most one product; thousands of pairs share one.
+    rows = [(f"r{i}-{j}", f"p{c}-{(i * c + j) % 13}") for i in range(13) for j in range(13) for c in range(6)]
+    rows += [("ring", p) for r, p in rows if r == "r3-4"][1:] + [("ring", "own")]
+    rows += [(f"busy{k}", f"m{i + 50 * k}") for k in range(2) for i in range(200)]
+    compared, keep = [], rings.keep
+
+    def counting(df, name):
+        kept = keep(df, name)
+        if name == "reviewer-pairs":
+            compared.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(rings, "keep", counting)
+    reviews = spark.createDataFrame(rows, "reviewerID string, asin string")
+    want = {("r3-4", "r3-4", 2, 1), ("ring", "r3-4", 2, 1), ("busy0", "busy0", 2, 1), ("busy1", "busy0", 2, 1)}
+    assert {tuple(r) for r in rings.reviewer_rings(reviews).collect()} == brute_rings(rows) == want
+    assert len(compared) == 1 and 2 <= compared[0] < 169
+
+
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_rings_of_the_corpus(spark, request, which):
     tables = request.getfixturevalue(which)
